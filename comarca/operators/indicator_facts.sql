@@ -1,0 +1,17 @@
+SELECT commune_id, service, 'admitted' AS indicator, '*' AS tag, person_id AS unit
+FROM episodes
+WHERE service IN ('SSR', 'SIC', 'CCP')
+  AND admitted_on >= DATE '2023-01-01' AND admitted_on < DATE '2024-01-01'
+UNION ALL
+SELECT commune_id, service, 'served', '*', person_id
+FROM episodes
+WHERE service IN ('SSR', 'SIC', 'CCP')
+  AND admitted_on < DATE '2024-01-01'
+  AND (admitted_on >= DATE '2023-01-01' OR closed_on IS NULL OR closed_on >= DATE '2023-01-01')
+UNION ALL
+SELECT commune_id, service, 'attentions', service,
+       CASE WHEN service = 'CCP' THEN case_id ELSE contact_id END
+FROM contacts
+WHERE service IN ('SSR', 'SIC', 'CCP')
+  AND contact_on >= DATE '2023-01-01' AND contact_on < DATE '2024-01-01'
+  AND CASE WHEN service = 'CCP' THEN case_id ELSE contact_id END IS NOT NULL
