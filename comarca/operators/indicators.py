@@ -193,14 +193,14 @@ def indicators_by_service(episodes: DataFrame, contacts: DataFrame,
             .select("service", *INDICATORS))
 
 
-def _level_entries(levels: Sequence[str]) -> Column:
+def level_entries(levels: Sequence[str]) -> Column:
     return F.array(*[F.struct(F.lit(lvl).alias("level"), F.col(lvl).alias("territory"))
                      for lvl in levels])
 
 
 def territory_grid(territories: DataFrame, levels: Sequence[str] = LEVELS) -> DataFrame:
     """Every catalogue territory per level plus ``Sin información`` per level."""
-    catalogue = (territories.select(F.inline(_level_entries(levels)))
+    catalogue = (territories.select(F.inline(level_entries(levels)))
                  .select("level", "territory"))
     unknown = territories.sparkSession.createDataFrame(
         [(lvl, UNKNOWN_TERRITORY) for lvl in levels], "level string, territory string")
@@ -217,7 +217,7 @@ def indicators_by_territory(episodes: DataFrame, contacts: DataFrame, territorie
     provinces, so the levels are independent groupings rather than a rollup.
     """
     facts = attach_territory(indicator_facts(episodes, contacts, period), territories)
-    counts = (facts.select("service", "indicator", "tag", "unit", F.inline(_level_entries(levels)))
+    counts = (facts.select("service", "indicator", "tag", "unit", F.inline(level_entries(levels)))
               .groupBy("level", "territory", "service", "indicator")
               .agg(count_units().alias("n")))
     wide = widen(counts, ["level", "territory", "service"])
@@ -262,7 +262,7 @@ def territory_sheets(episodes: DataFrame, contacts: DataFrame, territories: Data
     total_rows = wide.filter(F.col("level") != "commune_row").drop("commune")
 
     spark = territories.sparkSession
-    catalogue = territories.select("commune", "region", F.inline(_level_entries(levels)))
+    catalogue = territories.select("commune", "region", F.inline(level_entries(levels)))
     unknown = spark.createDataFrame(
         [(UNKNOWN_TERRITORY, UNKNOWN_TERRITORY, lvl, UNKNOWN_TERRITORY) for lvl in levels],
         "commune string, region string, level string, territory string")

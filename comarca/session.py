@@ -79,3 +79,40 @@ def local_path(path: str) -> str:
     if "://" in path:
         raise ValueError(f"executor-side file writers need a mounted path, got {path!r}")
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per SparkContext.
+
+    Functions given to ``mapInPandas`` / ``applyInPandas`` live in this package,
+    so executors must import it.  When it is installed on the cluster nothing is
+    needed; otherwise the package is zipped into the shared checkpoint folder and
+    added with ``addPyFile``.  If that folder is not a mounted path, the
+    functions are pickled by value instead.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_comarca_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    try:
+        folder = local_path(job_folder(spark, "_pyfiles"))
+    except (ValueError, RuntimeError):
+        from pyspark import cloudpickle
+
+        import comarca
+        cloudpickle.register_pickle_by_value(comarca)
+        sc._comarca_shipped = True
+        return
+    os.makedirs(folder, exist_ok=True)
+    archive = os.path.join(folder, "comarca.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    sc._comarca_shipped = True
