@@ -200,14 +200,18 @@ def _compile(nodes: list, scope: dict[str, tuple[Column, dict[str, str]]]) -> Co
             if n.source not in LIST_FIELDS:
                 raise TemplateError(f"unknown list {n.source!r}")
             column, attrs = LIST_FIELDS[n.source]
-            body = n.body
-            rendered = F.transform(
-                F.coalesce(F.col(column), F.array()),
-                lambda e, body=body, var=n.var, attrs=attrs: _compile(body, {**scope, var: (e, attrs)}))
+            rendered = F.transform(F.coalesce(F.col(column), F.array()),
+                                   _element_renderer(n.body, scope, n.var, attrs))
             parts.append(F.array_join(rendered, ""))
     return F.concat(*parts) if parts else F.lit("")
 
 
+def _element_renderer(body: list, scope: dict, var: str, attrs: dict[str, str]):
+    def render(element: Column) -> Column:
+        return _compile(body, {**scope, var: (element, attrs)})
+    return render
+
+
 def compile_template(docx: bytes) -> Column:
     """One Column that renders a brief body (paragraphs joined by newline).
 

@@ -1,9 +1,10 @@
 """Keyed merges into stored tables, point-in-time snapshots and incremental refresh.
 
 A stored table is a Parquet dataset partitioned by ``version``.  A merge reads
-the current version, combines it with the batch and writes the result as the
-next version with dynamic partition overwrite, so a merge either lands whole or
-is written again in full by a retry; readers only see committed versions.  The
+the current version, combines it with the batch and writes the result into the
+next ``version=<n>`` folder; Spark's commit protocol makes a version visible only
+once complete, and a retry overwrites that one folder, so readers only see
+committed versions.  The
 merge keeps, per key, the row with the greatest load time (``max_by``, a
 partial aggregate), so repeating a batch, splitting it into slices, or resuming
 after a stop all give the same table.
@@ -53,17 +54,21 @@ class VersionedTable:
     def _versions(self) -> DataFrame:
         return self.spark.read.parquet(self.root)
 
-    def current_version(self) -> int | None:
+    def current_version(self, before: int | None = None) -> int | None:
+        """Highest committed version, or the highest below ``before``."""
         try:
-            row = self._versions().agg(F.max("version").alias("v")).first()
+            versions = self._versions()
+            if before is not None:
+                versions = versions.filter(F.col("version") < before)
+            row = versions.agg(F.max("version").alias("v")).first()
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return None
             raise
         return None if row is None or row["v"] is None else int(row["v"])
 
-    def read(self) -> DataFrame | None:
-        v = self.current_version()
+    def read(self, before: int | None = None) -> DataFrame | None:
+        v = self.current_version(before)
         if v is None:
             return None
         return self._versions().filter(F.col("version") == v).drop("version")

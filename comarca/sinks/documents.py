@@ -98,7 +98,8 @@ def _writer(folder: str, run_id: str):
     return write
 
 
-def write_brief_documents(rendered: DataFrame, folder: str) -> DataFrame:
+def write_brief_documents(rendered: DataFrame, folder: str,
+                          manifest_path: str | None = None) -> DataFrame:
     """Write one ``.docx`` per region of ``rendered`` (``region, file_name, body``).
 
     Eager: the files are written when this returns.  The manifest
@@ -112,4 +113,4 @@ def write_brief_documents(rendered: DataFrame, folder: str) -> DataFrame:
     run_id = uuid.uuid4().hex[:12]
     staged = one_per_region.select("region", "file_name", document_xml(F.col("body")).alias("xml"))
     manifest = staged.mapInPandas(_writer(folder, run_id), MANIFEST_SCHEMA)
-    return _publish_manifest(manifest, folder, run_id)
+    return _publish_manifest(manifest, folder, run_id, manifest_path)
