@@ -193,11 +193,12 @@ def time_to_first_contact(episodes: DataFrame, contacts: DataFrame, territories:
     admitted = (episodes.filter(admitted_condition(period))
                 .select("episode_id", "service", "admitted_on", "commune_id").distinct())
     touch = contacts.select("episode_id", "service", "contact_on").filter(F.col("episode_id").isNotNull())
-    first = (admitted.join(touch, ["episode_id", "service"])
+    starts = admitted.select("episode_id", "service", "admitted_on").distinct()
+    first = (starts.join(touch, ["episode_id", "service"])
              .filter(F.col("contact_on") >= F.col("admitted_on"))
-             .groupBy("episode_id", "service", "admitted_on", "commune_id")
+             .groupBy("episode_id", "service", "admitted_on")
              .agg(F.min("contact_on").alias("first_contact")))
-    episodes_days = (admitted.join(first, ["episode_id", "service", "admitted_on", "commune_id"], "left")
+    episodes_days = (admitted.join(first, ["episode_id", "service", "admitted_on"], "left")
                      .withColumn("days", F.datediff("first_contact", "admitted_on").cast("long")))
     located = attach_territory(episodes_days, territories)
     counts = located.groupBy("region", "service").agg(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -61,15 +62,43 @@ def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _normalise(df: pd.DataFrame) -> pd.DataFrame:
-    out = df.copy()
-    for c in out.columns:
-        out[c] = out[c].map(lambda v: None if v is None or (isinstance(v, float) and math.isnan(v))
-                            else (v.item() if hasattr(v, "item") else v))
-        out[c] = out[c].map(lambda v: str(v) if v is not None and not isinstance(v, (int, float, str, bool))
-                            else v)
-    out = out.astype(object).where(out.notna(), None)
-    return out.sort_values(list(out.columns), key=lambda s: s.map(lambda v: (v is None, str(v)))).reset_index(drop=True)
+def _scalar(v):
+    if v is None or v is pd.NaT or v is pd.NA or (isinstance(v, float) and math.isnan(v)):
+        return None
+    if isinstance(v, (pd.Timestamp, datetime.datetime)):
+        ts = pd.Timestamp(v)
+        if ts.tzinfo is not None:
+            ts = ts.tz_convert("UTC").tz_localize(None)
+        return ts.date().isoformat() if ts == ts.normalize() else ts.isoformat()
+    if isinstance(v, datetime.date):
+        return v.isoformat()
+    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+        return str(v.tolist())
+    return v.item() if hasattr(v, "item") else v
+
+
+def _rows(df: pd.DataFrame) -> list[tuple]:
+    rows = [tuple(_scalar(v) for v in r) for r in df.astype(object).itertuples(index=False, name=None)]
+    return sorted(rows, key=lambda r: tuple(_sort_key(v) for v in r))
+
+
+def _sort_key(v):
+    if v is None:
+        return (1, 0, 0.0, "")
+    if isinstance(v, (bool, int, float)):
+        return (0, 0, float(v), "")
+    return (0, 1, 0.0, str(v))
+
+
+def _same(a, b, float_tol: float) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) or isinstance(b, float):
+        try:
+            return abs(float(a) - float(b)) <= float_tol * max(1.0, abs(float(b)))
+        except (TypeError, ValueError):
+            return False
+    return a == b
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame, float_tol: float = 1e-9):
@@ -77,10 +106,7 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, float_tol: float = 1e-9):
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     assert len(got) == len(expected), f"{len(got)} rows, expected {len(expected)}"
-    g, e = _normalise(got), _normalise(expected)
-    for col in g.columns:
-        for i, (a, b) in enumerate(zip(g[col], e[col])):
-            if isinstance(a, float) or isinstance(b, float):
-                assert a is not None and b is not None and abs(float(a) - float(b)) <= float_tol * max(1, abs(float(b))), (col, i, a, b)
-            else:
-                assert a == b, (col, i, a, b, g.iloc[i].to_dict(), e.iloc[i].to_dict())
+    g, e = _rows(got), _rows(expected)
+    for i, (a, b) in enumerate(zip(g, e)):
+        assert all(_same(x, y, float_tol) for x, y in zip(a, b)), (i, dict(zip(got.columns, a)),
+                                                                   dict(zip(got.columns, b)))
