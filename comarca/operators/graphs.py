@@ -10,13 +10,37 @@ so the lineage stays one round long and a lost executor only repeats a round.
 
 from __future__ import annotations
 
+import logging
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comarca.session import ensure_checkpoint_dir
+from comarca.session import job_folder
 
 MAX_ROUNDS = 64
 
+log = logging.getLogger(__name__)
+
+
+JUMPS_PER_ROUND = 4
+
+
+def _stage(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` and read it back: a hard lineage cut that also drops the old plan."""
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def _jump(labels: DataFrame, times: int) -> DataFrame:
+    """Replace each label by its own label ``times`` times (pointer jumping)."""
+    out = labels
+    for _ in range(times):
+        hop = labels.select(F.col("r").alias("label"), F.col("label").alias("hop"))
+        out = (out.join(hop, "label", "left")
+               .select("r", F.least("label", F.coalesce("hop", "label")).alias("label")))
+    return out
+
 
 def bipartite_components(edges: DataFrame, left: str, right: str,
                          max_rounds: int = MAX_ROUNDS) -> tuple[DataFrame, DataFrame]:
@@ -26,22 +50,29 @@ def bipartite_components(edges: DataFrame, left: str, right: str,
     ``(<left>, label)``, where ``label`` is the smallest ``right`` id in the
     component.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    links = (edges.select(F.col(left).alias("l"), F.col(right).alias("r"))
-             .filter(F.col("l").isNotNull() & F.col("r").isNotNull()).distinct()
-             .checkpoint())
-    labels = links.select("r").distinct().withColumn("label", F.col("r")).checkpoint()
-    for _ in range(max_rounds):
-        left_labels = (links.join(labels, "r").groupBy("l").agg(F.min("label").alias("label")))
-        spread = (links.join(left_labels, "l").groupBy("r").agg(F.min("label").alias("spread")))
+    spark = edges.sparkSession
+    work = job_folder(spark, "components")
+    links = _stage(edges.select(F.col(left).alias("l"), F.col(right).alias("r"))
+                   .filter(F.col("l").isNotNull() & F.col("r").isNotNull()).distinct(),
+                   f"{work}/links")
+    labels = _stage(links.select("r").distinct().withColumn("label", F.col("r")), f"{work}/labels-0")
+    for round_no in range(1, max_rounds + 1):
+        started = time.monotonic()
+        edge_labels = links.join(labels, "r")
+        left_min = edge_labels.groupBy("l").agg(F.min("label").alias("m"))
+        # Each edge offers its left node's smallest label to the right node and
+        # to that node's current root, so whole trees move at once (hooking).
+        offers = edge_labels.join(left_min, "l").select(
+            F.explode(F.array("r", "label")).alias("r"), "m")
+        spread = offers.groupBy("r").agg(F.min("m").alias("spread"))
         merged = (labels.join(spread, "r", "left")
                   .select("r", F.least("label", F.coalesce("spread", "label")).alias("label")))
-        hop = merged.select(F.col("r").alias("label"), F.col("label").alias("hop"))
-        jumped = (merged.join(hop, "label", "left")
-                  .select("r", F.least("label", F.coalesce("hop", "label")).alias("label"))
-                  .checkpoint())
+        staged = _stage(merged, f"{work}/merged-{round_no}")
+        jumped = _stage(_jump(staged, JUMPS_PER_ROUND), f"{work}/labels-{round_no}")
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "r")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
+                   .filter(F.col("label") != F.col("old")).count())
+        log.info("components round %d: %d labels changed in %.1fs", round_no, changed,
+                 time.monotonic() - started)
         labels = jumped
         if changed == 0:
             break
