@@ -29,7 +29,9 @@ def data_root() -> str:
 def spark():
     builder = (SparkSession.builder.master("local[8]").appName("comarca-tests")
                .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.driver.memory", "8g")
+               .config("spark.ui.showConsoleProgress", "false"))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     session = builder.getOrCreate()
