@@ -50,35 +50,79 @@ def _month_grid(territories: DataFrame, span: tuple[str, str]) -> DataFrame:
     return report_regions(territories).select("region", _services(), months)
 
 
-def monthly_indicators(episodes: DataFrame, contacts: DataFrame, territories: DataFrame,
-                       span: tuple[str, str] = SPAN) -> DataFrame:
-    """Three indicators per region, service and calendar month, zeros included.
+def _month_index(c: Column) -> Column:
+    return F.year(c) * 12 + F.month(c) - 1
+
+
+def _month_of(index: Column) -> Column:
+    return F.make_date(F.floor(index / 12).cast("int"), (index % 12 + 1).cast("int"), F.lit(1))
+
+
+def served_people_by_month(episodes: DataFrame, territories: DataFrame,
+                           span: tuple[str, str] = SPAN) -> DataFrame:
+    """Distinct people served per region, service and month, without one row per month.
 
     An episode is served in every month from its admission month through the
-    month it closed (or the end of the span while open), which is the served
-    rule applied month by month.
+    month it closed (or the end of the span while open).  Rather than emitting a
+    row per episode and month, each person's overlapping month ranges are merged
+    (a window over ``region, service, person``, so no group is larger than one
+    person's episodes), each merged range becomes a +1 at its first month and a
+    -1 after its last, and a running sum over the small per-month deltas gives
+    the count.  Work stays linear in episodes however long cases stay open.
     """
     first, last = (F.lit(d).cast("date") for d in span)
     adm_month = F.trunc("admitted_on", "month")
     end_month = F.when(F.col("closed_on").isNull(), last).otherwise(
         F.greatest(F.trunc("closed_on", "month"), adm_month))
     lo, hi = F.greatest(adm_month, first), F.least(end_month, last)
-    served_months = F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH")))
+    ranges = (episodes.filter(known_service() & (lo <= hi))
+              .select("commune_id", "service", "person_id",
+                      _month_index(lo).alias("lo"), _month_index(hi).alias("hi")))
+    ranges = attach_territory(ranges, territories).select("region", "service", "person_id", "lo", "hi")
+    person = Window.partitionBy("region", "service", "person_id").orderBy("lo", "hi")
+    reach_before = F.max("hi").over(person.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(reach_before.isNull() | (F.col("lo") > reach_before + 1), 1).otherwise(0)
+    merged = (ranges.withColumn("_starts", starts)
+              .withColumn("_run", F.sum("_starts").over(
+                  person.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+              .groupBy("region", "service", "person_id", "_run")
+              .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")))
+    deltas = (merged.select("region", "service", F.inline(F.array(
+                  F.struct(F.col("lo").alias("m"), F.lit(1).alias("d")),
+                  F.struct((F.col("hi") + 1).alias("m"), F.lit(-1).alias("d")))))
+              .groupBy("region", "service", "m").agg(F.sum("d").alias("d")))
+    grid = report_regions(territories).select("region", _services(), F.explode(
+        F.sequence(_month_index(first), _month_index(last))).alias("m"))
+    by_month = Window.partitionBy("region", "service").orderBy("m").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (grid.join(deltas, ["region", "service", "m"], "left")
+            .withColumn("n", F.sum(F.coalesce(F.col("d"), F.lit(0))).over(by_month))
+            .select("region", "service", _month_of(F.col("m")).alias("month"),
+                    F.lit("served").alias("indicator"), F.col("n").cast("long").alias("n")))
+
+
+def monthly_indicators(episodes: DataFrame, contacts: DataFrame, territories: DataFrame,
+                       span: tuple[str, str] = SPAN) -> DataFrame:
+    """Three indicators per region, service and calendar month, zeros included.
+
+    People admitted and attentions are distinct counts per month; people served
+    apply the served rule month by month (see ``served_people_by_month``).
+    """
+    first, last = (F.lit(d).cast("date") for d in span)
+    adm_month = F.trunc("admitted_on", "month")
     ep = episodes.filter(known_service())
     admitted = ep.select("commune_id", "service", F.lit("admitted").alias("indicator"),
                          F.lit(PEOPLE_TAG).alias("tag"), F.col("person_id").alias("unit"),
                          adm_month.alias("month")).filter(F.col("month").between(first, last))
-    served = ep.select("commune_id", "service", F.lit("served").alias("indicator"),
-                       F.lit(PEOPLE_TAG).alias("tag"), F.col("person_id").alias("unit"),
-                       F.explode(served_months).alias("month"))
     attentions = (contacts.filter(known_service())
                   .select("commune_id", "service", F.lit("attentions").alias("indicator"),
                           F.col("service").alias("tag"), attention_unit().alias("unit"),
                           F.trunc("contact_on", "month").alias("month"))
                   .filter(F.col("unit").isNotNull() & F.col("month").between(first, last)))
-    facts = attach_territory(admitted.unionByName(served).unionByName(attentions), territories)
+    facts = attach_territory(admitted.unionByName(attentions), territories)
     counts = (facts.groupBy("region", "service", "month", "indicator")
-              .agg(count_units().alias("n")))
+              .agg(count_units().alias("n"))
+              .unionByName(served_people_by_month(episodes, territories, span)))
     wide = widen(counts, ["region", "service", "month"])
     return (_month_grid(territories, span).join(wide, ["region", "service", "month"], "left")
             .fillna(0, list(INDICATORS))
