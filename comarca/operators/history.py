@@ -33,7 +33,6 @@ from comarca.operators.indicators import (
 
 EPISODE_KEY = ("episode_id",)
 CONTACT_KEY = ("service", "contact_id", "episode_id", "professional_id")
-DEFAULT_CUTOFF = "2022-01-01 00:00:00"
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:

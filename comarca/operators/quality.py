@@ -127,10 +127,20 @@ def closed_before_admitted(episodes: DataFrame) -> DataFrame:
 
 
 def orphan_contacts(episodes: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Per service: contacts with an episode, unknown episodes, case mismatches, no episode."""
+    """Per service: contacts with an episode, unknown episodes, case mismatches, no episode.
+
+    Rows without an ``episode_id`` (calls from the public, possibly a large share
+    of all contacts) bypass the join: a null key would send all of them to one
+    shuffle partition for nothing.
+    """
     cases = (episodes.groupBy("episode_id")
              .agg(F.collect_set("case_id").alias("episode_cases")))
-    rows = contacts.distinct().join(cases, "episode_id", "left")
+    distinct_contacts = contacts.distinct()
+    linked = (distinct_contacts.filter(F.col("episode_id").isNotNull())
+              .join(cases, "episode_id", "left"))
+    unlinked = (distinct_contacts.filter(F.col("episode_id").isNull())
+                .withColumn("episode_cases", F.lit(None).cast("array<bigint>")))
+    rows = linked.unionByName(unlinked)
     known = F.col("episode_cases").isNotNull()
     has_episode = F.col("episode_id").isNotNull()
     mismatch = known & ~F.coalesce(F.array_contains("episode_cases", F.col("case_id")), F.lit(False))

@@ -1,43 +1,35 @@
-"""Runnable keyed merges and point-in-time snapshots of the extracts."""
+"""Runnable keyed merges into stored tables and point-in-time snapshots.
+
+A stored table is a versioned Parquet folder (see ``operators.history``).  The
+merges take a newer extract as a DataFrame and the folder of the stored table;
+repeating a merge, or resuming it after a stop, gives the same table.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from comarca.operators import history
-from comarca.session import apply_job_conf, job_folder
+from comarca.session import apply_job_conf
 from comarca.sources.tables import read_table
 
 
-def split_at_cutoff(df: DataFrame, time_col: str, cutoff: str) -> tuple[DataFrame, DataFrame]:
-    """Rows before ``cutoff`` (the stored table) and the rest (the batch)."""
-    cut = F.lit(cutoff).cast("timestamp")
-    return df.filter(F.col(time_col) < cut), df.filter(~(F.col(time_col) < cut))
-
-
-def _upsert(spark: SparkSession, df: DataFrame, keys, time_col: str, cutoff: str,
-            job: str, out_dir: str | None) -> DataFrame:
-    existing, batch = split_at_cutoff(df, time_col, cutoff)
-    table = history.VersionedTable(spark, out_dir or job_folder(spark, job))
-    history.merge_latest(table, existing, keys, time_col)
-    return history.merge_latest(table, batch, keys, time_col)
+def upsert(batch: DataFrame, table_root: str, keys, time_col: str) -> DataFrame:
+    """Merge ``batch`` into the table at ``table_root``, latest ``time_col`` per key."""
+    spark = batch.sparkSession
+    apply_job_conf(spark)
+    return history.merge_latest(history.VersionedTable(spark, table_root), batch, keys, time_col)
 
 
-def episodes_upsert(spark: SparkSession, tables_dir: str, cutoff: str = history.DEFAULT_CUTOFF,
-                    out_dir: str | None = None) -> DataFrame:
-    """Store episodes loaded before ``cutoff``, then merge the newer extract by episode_id."""
-    apply_job_conf(spark)
-    episodes = read_table(spark, tables_dir, "episodes")
-    return _upsert(spark, episodes, history.EPISODE_KEY, "loaded_at", cutoff, "episodes_table", out_dir)
+def episodes_upsert(batch: DataFrame, table_root: str) -> DataFrame:
+    """Merge a newer episode extract into the episode table, one current row per episode_id."""
+    return upsert(batch, table_root, history.EPISODE_KEY, "loaded_at")
 
 
-def contacts_upsert(spark: SparkSession, tables_dir: str, cutoff: str = history.DEFAULT_CUTOFF,
-                    out_dir: str | None = None) -> DataFrame:
-    """Store contacts recorded before ``cutoff``, then merge the rest by row key."""
-    apply_job_conf(spark)
-    contacts = read_table(spark, tables_dir, "contacts")
-    return _upsert(spark, contacts, history.CONTACT_KEY, "recorded_at", cutoff, "contacts_table", out_dir)
+def contacts_upsert(batch: DataFrame, table_root: str) -> DataFrame:
+    """Merge newly recorded contacts into the contact table, one row per contact,
+    person and professional."""
+    return upsert(batch, table_root, history.CONTACT_KEY, "recorded_at")
 
 
 def episodes_snapshot_as_of(spark: SparkSession, tables_dir: str,

@@ -7,7 +7,6 @@ tables it needs with their explicit schemas and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from comarca.operators import history, indicators
 from comarca.operators.indicators import DEFAULT_PERIOD, Period
@@ -97,18 +96,31 @@ def write_territory_workbooks(spark: SparkSession, tables_dir: str,
     return workbook_sink.write_territory_workbooks(spark.read.parquet(staged), folder)
 
 
-def incremental_indicator_refresh(spark: SparkSession, tables_dir: str,
-                                  period: Period = DEFAULT_PERIOD,
-                                  cutoff: str = history.DEFAULT_CUTOFF,
-                                  out_dir: str | None = None) -> DataFrame:
-    """Build the stored indicator table from rows loaded before ``cutoff``, then
-    refresh it with the rest, rewriting only the territories the batch touches."""
+def build_territory_indicators(table_root: str, episodes: DataFrame, contacts: DataFrame,
+                               territories: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Store the full territorial indicator table as the first version under ``table_root``."""
+    spark = episodes.sparkSession
+    apply_job_conf(spark)
+    table = history.VersionedTable(spark, table_root)
+    return table.write_version(indicators.indicators_by_territory(episodes, contacts, territories, period), 0)
+
+
+def incremental_indicator_refresh(table_root: str, episodes: DataFrame, contacts: DataFrame,
+                                  batch_episodes: DataFrame, batch_contacts: DataFrame,
+                                  territories: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Refresh the stored territorial indicators after a batch, recounting only the
+    territories the batch touches, and store the result as the next version.
+
+    ``episodes`` and ``contacts`` are the source tables with the batch included;
+    ``batch_episodes`` and ``batch_contacts`` are the new rows alone.
+    """
+    spark = episodes.sparkSession
+    apply_job_conf(spark)
     ensure_checkpoint_dir(spark)
-    episodes, contacts, territories = _facts(spark, tables_dir)
-    cut = F.lit(cutoff).cast("timestamp")
-    old_e, new_e = episodes.filter(F.col("loaded_at") < cut), episodes.filter(~(F.col("loaded_at") < cut))
-    old_c, new_c = contacts.filter(F.col("recorded_at") < cut), contacts.filter(~(F.col("recorded_at") < cut))
-    table = history.VersionedTable(spark, out_dir or job_folder(spark, "territory_indicators"))
-    stored = table.write_version(indicators.indicators_by_territory(old_e, old_c, territories, period), 0)
-    refreshed = history.refresh_indicators(stored, episodes, contacts, new_e, new_c, territories, period)
-    return table.write_version(refreshed, 1)
+    table = history.VersionedTable(spark, table_root)
+    stored = table.read()
+    if stored is None:
+        raise ValueError(f"no stored indicator table under {table_root}")
+    refreshed = history.refresh_indicators(stored, episodes, contacts, batch_episodes, batch_contacts,
+                                           territories, period)
+    return table.write_version(refreshed, table.current_version() + 1)

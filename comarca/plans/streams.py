@@ -1,5 +1,11 @@
-"""Runnable streaming jobs: stage an arrival-ordered feed from a table, run the
-stream to the end of the feed (``availableNow``), return the maintained result."""
+"""Runnable streaming jobs over a feed folder where extract files arrive.
+
+Each job reads the folder with ``readStream`` (explicit schema, a bounded
+number of files per micro-batch), runs until the files present are processed
+(``availableNow``) and returns the maintained result.  Progress lives in
+``<out_dir>/checkpoint``, so running a job again, after a stop or after new
+files arrive, processes each file once.
+"""
 
 from __future__ import annotations
 
@@ -10,65 +16,51 @@ from comarca.operators import briefs, sheets
 from comarca.operators.history import VersionedTable
 from comarca.operators.joins import broadcast_if_small
 from comarca.schemas import BRIEF_REQUESTS, CONTACTS, EPISODES
-from comarca.session import apply_job_conf, ensure_checkpoint_dir, job_folder
+from comarca.session import apply_job_conf, ensure_checkpoint_dir
 from comarca.sources import workbooks
-from comarca.sources.tables import read_table
 from comarca.streaming import briefs as brief_stream
 from comarca.streaming import streams
 
-FEED_FILES = 8
-
 
-def contacts_stream_attentions(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                               feed_files: int = FEED_FILES) -> DataFrame:
-    """Daily attentions per service and commune, maintained from the contacts stream."""
+def contacts_stream_attentions(spark: SparkSession, feed_dir: str, out_dir: str) -> DataFrame:
+    """Daily attentions per service and commune, maintained from the contacts feed."""
     apply_job_conf(spark)
     ensure_checkpoint_dir(spark)
-    folder = out_dir or job_folder(spark, "contacts_stream")
-    feed = streams.stage_feed(read_table(spark, tables_dir, "contacts"), "recorded_at",
-                              f"{folder}/feed", feed_files)
     query = streams.start_upsert_query(
-        streams.daily_attentions(streams.read_feed(spark, feed, CONTACTS)),
-        streams.ATTENTION_KEYS, f"{folder}/result", f"{folder}/checkpoint")
+        streams.daily_attentions(streams.read_feed(spark, feed_dir, CONTACTS)),
+        streams.ATTENTION_KEYS, f"{out_dir}/result", f"{out_dir}/checkpoint")
     streams.run_to_end(query)
-    return VersionedTable(spark, f"{folder}/result").read().select(
+    return VersionedTable(spark, f"{out_dir}/result").read().select(
         "service", "contact_on", "commune_id", "attentions")
 
 
-def episodes_stream_admissions(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                               feed_files: int = FEED_FILES) -> DataFrame:
-    """Monthly admitted people per region and service, maintained from the episodes stream."""
+def episodes_stream_admissions(spark: SparkSession, feed_dir: str, territories: DataFrame,
+                               out_dir: str) -> DataFrame:
+    """Monthly admitted people per region and service, maintained from the episodes feed."""
     apply_job_conf(spark)
     ensure_checkpoint_dir(spark)
-    folder = out_dir or job_folder(spark, "episodes_stream")
-    feed = streams.stage_feed(read_table(spark, tables_dir, "episodes"), "loaded_at",
-                              f"{folder}/feed", feed_files)
-    territories = read_table(spark, tables_dir, "territories")
     query = streams.start_upsert_query(
-        streams.monthly_admissions(streams.read_feed(spark, feed, EPISODES), territories),
-        streams.ADMISSION_KEYS, f"{folder}/result", f"{folder}/checkpoint")
+        streams.monthly_admissions(streams.read_feed(spark, feed_dir, EPISODES), territories),
+        streams.ADMISSION_KEYS, f"{out_dir}/result", f"{out_dir}/checkpoint")
     streams.run_to_end(query)
-    return VersionedTable(spark, f"{folder}/result").read().select(
+    return VersionedTable(spark, f"{out_dir}/result").read().select(
         "region", "service", "month", "admitted")
 
 
-def brief_requests_stream(spark: SparkSession, tables_dir: str, as_of: str = briefs.DEFAULT_AS_OF,
-                          out_dir: str | None = None, feed_files: int = FEED_FILES) -> DataFrame:
-    """Answer brief requests in arrival order, writing each accepted region's brief once."""
+def brief_requests_stream(spark: SparkSession, feed_dir: str, centre_rows: DataFrame,
+                          files: DataFrame, templates: DataFrame, out_dir: str,
+                          as_of: str = briefs.DEFAULT_AS_OF) -> DataFrame:
+    """Answer brief requests from the request feed, writing each accepted region's brief once."""
     apply_job_conf(spark)
     ensure_checkpoint_dir(spark)
-    folder = out_dir or job_folder(spark, "brief_requests_stream")
-    centre_rows = read_table(spark, tables_dir, "centres")
-    files = read_table(spark, tables_dir, "workbook_files")
-    template = briefs.latest_template(read_table(spark, tables_dir, "brief_templates"))
+    folder = out_dir
+    template = briefs.latest_template(templates)
     briefs.compile_template(template)
     outcomes = broadcast_if_small(brief_stream.region_outcomes(spark, centre_rows, files, folder))
     typed = sheets.cast_indicators(workbooks.scan_territory_workbooks(files))
     typed.write.mode("overwrite").parquet(f"{folder}/_sheet")
     sheet = spark.read.parquet(f"{folder}/_sheet")
-    feed = streams.stage_feed(read_table(spark, tables_dir, "brief_requests"), "requested_at",
-                              f"{folder}/feed", feed_files)
-    query = (streams.read_feed(spark, feed, BRIEF_REQUESTS).writeStream
+    query = (streams.read_feed(spark, feed_dir, BRIEF_REQUESTS).writeStream
              .option("checkpointLocation", f"{folder}/checkpoint")
              .foreachBatch(brief_stream.answer_sink(folder, outcomes, centre_rows, sheet, template, as_of))
              .trigger(availableNow=True).start())

@@ -30,17 +30,6 @@ ATTENTION_KEYS = ("service", "contact_on", "commune_id")
 ADMISSION_KEYS = ("region", "service", "month")
 
 
-def stage_feed(df: DataFrame, order_col: str, folder: str, files: int) -> str:
-    """Write ``df`` as ``files`` Parquet files covering consecutive ``order_col`` ranges.
-
-    This derives an arrival-ordered feed from a stored table, for replaying it
-    through a stream; each file is one contiguous slice of arrival time.
-    """
-    (df.repartitionByRange(files, order_col).sortWithinPartitions(order_col)
-     .write.mode("overwrite").parquet(folder))
-    return folder
-
-
 def read_feed(spark: SparkSession, folder: str, schema: T.StructType,
               files_per_trigger: int = 1) -> DataFrame:
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)

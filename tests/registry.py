@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from comarca.plans import briefs, history, indicators, quality, reports, streams
+from comarca.plans import briefs, history, indicators, quality, reports
 
-_MODULES = (indicators, briefs, quality, reports, history, streams)
+_MODULES = (indicators, briefs, quality, reports, history)
 
 
 class _Jobs(dict):

@@ -15,6 +15,13 @@ from comarca.streaming import streams
 
 D = dt.date(2023, 1, 1)
 T = dt.datetime(2023, 1, 2)
+CUTOFF = "2022-01-01 00:00:00"   # rows loaded before it are stored; the rest form the batch
+
+
+def arrival_files(df, order_col, folder, files):
+    """Replay a table as Parquet files over consecutive ranges of arrival time."""
+    df.repartitionByRange(files, order_col).sortWithinPartitions(order_col).write.parquet(folder)
+    return folder
 
 
 def union_find_groups(pairs):
@@ -72,7 +79,7 @@ def test_professional_teams(spark):
 def test_attention_stream_survives_restart(spark, sf_dir):
     contacts = read_table(spark, sf_dir, "contacts")
     work = tempfile.mkdtemp(prefix="stream-")
-    feed = streams.stage_feed(contacts, "recorded_at", f"{work}/all", 6)
+    feed = arrival_files(contacts, "recorded_at", f"{work}/all", 6)
     import glob
     import os
     import shutil
@@ -122,7 +129,7 @@ def test_estimates_within_five_percent(spark, sf_dir):
 
 def test_refresh_twice_changes_nothing(spark, sf_dir):
     e, c, t = (read_table(spark, sf_dir, n) for n in ("episodes", "contacts", "territories"))
-    cut = F.lit(history.DEFAULT_CUTOFF).cast("timestamp")
+    cut = F.lit(CUTOFF).cast("timestamp")
     old_e, new_e = e.filter(F.col("loaded_at") < cut), e.filter(F.col("loaded_at") >= cut)
     old_c, new_c = c.filter(F.col("recorded_at") < cut), c.filter(F.col("recorded_at") >= cut)
     table = VersionedTable(spark, tempfile.mkdtemp(prefix="refresh-"))
