@@ -257,10 +257,11 @@ def territory_sheets(episodes: DataFrame, contacts: DataFrame, territories: Data
               .groupBy("level", "territory", "commune", "sheet", "indicator")
               .agg(count_units().alias("n")))
     wide = widen(counts, ["level", "territory", "commune", "sheet"])
-    commune_rows = (wide.filter(F.col("level") == "commune_row")
-                    .select(F.col("territory").alias("region"), "commune", "sheet", *INDICATORS))
-    total_rows = wide.filter(F.col("level") != "commune_row").drop("commune")
 
+    # Every output row is a slot looking up one counted row: a member commune
+    # reads its commune row (by region and commune), a Total reads its
+    # territory's row.  One join keeps the counts a single plan branch, so the
+    # facts are scanned and shuffled once.
     spark = territories.sparkSession
     catalogue = territories.select("commune", "region", F.inline(level_entries(levels)))
     unknown = spark.createDataFrame(
@@ -268,18 +269,23 @@ def territory_sheets(episodes: DataFrame, contacts: DataFrame, territories: Data
         "commune string, region string, level string, territory string")
     members = catalogue.unionByName(unknown).distinct()
     sheet_values = F.explode(F.array(*[F.lit(s) for s in sheets])).alias("sheet")
-    member_rows = (members.select("level", "territory", "region", "commune", sheet_values)
-                   .join(commune_rows, ["region", "commune", "sheet"], "left")
-                   .select("level", "territory", "sheet", "commune", F.lit(False).alias("is_total"),
-                           *INDICATORS))
-    totals = (members.select("level", "territory").distinct()
-              .select("level", "territory", sheet_values)
-              .join(total_rows, ["level", "territory", "sheet"], "left")
-              .select("level", "territory", "sheet", F.lit(TOTAL_ROW).alias("commune"),
-                      F.lit(True).alias("is_total"), *INDICATORS))
+    member_slots = members.select(
+        F.col("level").alias("out_level"), F.col("territory").alias("out_territory"),
+        F.lit("commune_row").alias("level"), F.col("region").alias("territory"), "commune",
+        sheet_values, F.lit(False).alias("is_total"))
+    total_slots = members.select("level", "territory").distinct().select(
+        F.col("level").alias("out_level"), F.col("territory").alias("out_territory"),
+        "level", "territory", F.lit(None).cast("string").alias("commune"),
+        sheet_values, F.lit(True).alias("is_total"))
+    slots = member_slots.unionByName(total_slots)
+    on = ((slots["level"] == wide["level"]) & (slots["territory"] == wide["territory"])
+          & (slots["sheet"] == wide["sheet"]) & slots["commune"].eqNullSafe(wide["commune"]))
+    filled = (slots.join(wide, on, "left")
+              .select(F.col("out_level").alias("level"), F.col("out_territory").alias("territory"),
+                      slots["sheet"], F.coalesce(slots["commune"], F.lit(TOTAL_ROW)).alias("commune"),
+                      "is_total", *[F.coalesce(wide[i], F.lit(0)).alias(i) for i in INDICATORS]))
     order = Window.partitionBy("level", "territory", "sheet").orderBy("is_total", "commune")
-    return (member_rows.unionByName(totals)
-            .fillna(0, list(INDICATORS))
+    return (filled
             .withColumn("row_idx", (F.row_number().over(order) - 1).cast("long"))
             .select("level", "territory", "sheet", "row_idx", "commune", *INDICATORS))
 
