@@ -216,42 +216,39 @@ def open_caseload_as_of(episodes: DataFrame, territories: DataFrame,
         F.count_distinct("episode_id").alias("open_episodes"))
 
 
-def lower_median(values: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Exact lower median (the ceil(n/2)-th smallest) of an integer column per group.
-
-    Values are first counted per (group, value), so each group is a histogram of
-    distinct values; a running sum over that small histogram finds the median.
-    """
-    hist = values.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    by_group = Window.partitionBy(*keys)
-    running = by_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (hist.withColumn("_cum", F.sum("_n").over(running))
-              .withColumn("_total", F.sum("_n").over(by_group)))
-    return (ranked.filter(F.col("_cum") >= F.ceil(F.col("_total") / 2))
-            .groupBy(*keys).agg(F.min(value).alias("median")))
-
-
 def time_to_first_contact(episodes: DataFrame, contacts: DataFrame, territories: DataFrame,
                           period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Days from admission to the first contact on or after it, per region and service."""
+    """Days from admission to the first contact on or after it, per region and service.
+
+    Contacts are first reduced to distinct (episode, service, day), which bounds
+    any one episode's join rows by the number of days in the data; each admitted
+    episode then takes its first day on or after admission.  The episode
+    counts and the exact lower median (the ceil(n/2)-th smallest) come from one
+    small per-day histogram, so no group's values are ever buffered.
+    """
     admitted = (episodes.filter(admitted_condition(period))
                 .select("episode_id", "service", "admitted_on", "commune_id").distinct())
-    touch = contacts.select("episode_id", "service", "contact_on").filter(F.col("episode_id").isNotNull())
-    starts = admitted.select("episode_id", "service", "admitted_on").distinct()
-    first = (starts.join(touch, ["episode_id", "service"])
-             .filter(F.col("contact_on") >= F.col("admitted_on"))
-             .groupBy("episode_id", "service", "admitted_on")
-             .agg(F.min("contact_on").alias("first_contact")))
-    episodes_days = (admitted.join(first, ["episode_id", "service", "admitted_on"], "left")
-                     .withColumn("days", F.datediff("first_contact", "admitted_on").cast("long")))
-    located = attach_territory(episodes_days, territories)
-    counts = located.groupBy("region", "service").agg(
-        F.count(F.lit(1)).alias("episodes"),
-        F.count("days").alias("with_contact"))
-    median = lower_median(located, ["region", "service"], "days")
-    return (counts.join(median, ["region", "service"], "left")
-            .select("region", "service", "episodes", "with_contact",
-                    F.col("median").cast("long").alias("median_days")))
+    contact_days = (contacts.filter(F.col("episode_id").isNotNull())
+                    .select("episode_id", "service", "contact_on").distinct())
+    after = F.when(F.col("contact_on") >= F.col("admitted_on"), F.col("contact_on"))
+    firsts = (admitted.join(contact_days, ["episode_id", "service"], "left")
+              .groupBy("episode_id", "service", "admitted_on", "commune_id")
+              .agg(F.min(after).alias("first_contact")))
+    days = attach_territory(firsts, territories).select(
+        "region", "service", F.datediff("first_contact", "admitted_on").cast("long").alias("days"))
+    hist = days.groupBy("region", "service", "days").agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy("region", "service")
+    running = group.orderBy(F.col("days").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    contacted = F.when(F.col("days").isNotNull(), F.col("n")).otherwise(F.lit(0))
+    ranked = (hist.withColumn("_episodes", F.sum("n").over(group))
+              .withColumn("_with", F.sum(contacted).over(group))
+              .withColumn("_cum", F.sum(contacted).over(running)))
+    at_median = F.col("days").isNotNull() & (F.col("_cum") >= F.ceil(F.col("_with") / 2))
+    return ranked.groupBy("region", "service").agg(
+        F.max("_episodes").cast("long").alias("episodes"),
+        F.max("_with").cast("long").alias("with_contact"),
+        F.min(F.when(at_median, F.col("days"))).cast("long").alias("median_days"))
 
 
 def closed_durations(episodes: DataFrame, period: Period | None = DEFAULT_PERIOD) -> DataFrame:

@@ -17,6 +17,9 @@ from comarca.operators.joins import broadcast_if_small
 VALID_ADMISSION_RANGE = ("2000-01-01", "2026-01-01")
 DEFAULT_LATE_THRESHOLD_DAYS = 20
 
+# Partitions over which join rows without a key are spread.
+NULL_KEY_SPREAD = 1024
+
 
 def episode_issue(valid_range: tuple[str, str] = VALID_ADMISSION_RANGE) -> Column:
     """The first failing check of an episode row, null when clean."""
@@ -130,17 +133,18 @@ def orphan_contacts(episodes: DataFrame, contacts: DataFrame) -> DataFrame:
     """Per service: contacts with an episode, unknown episodes, case mismatches, no episode.
 
     Rows without an ``episode_id`` (calls from the public, possibly a large share
-    of all contacts) bypass the join: a null key would send all of them to one
-    shuffle partition for nothing.
+    of all contacts) would all hash to one partition of the join.  The join key
+    carries a salt that is zero on the episode side and, for those rows only, a
+    hash of the row, so they spread over the partitions and still match nothing.
     """
     cases = (episodes.groupBy("episode_id")
-             .agg(F.collect_set("case_id").alias("episode_cases")))
+             .agg(F.collect_set("case_id").alias("episode_cases"))
+             .withColumn("_salt", F.lit(0)))
     distinct_contacts = contacts.distinct()
-    linked = (distinct_contacts.filter(F.col("episode_id").isNotNull())
-              .join(cases, "episode_id", "left"))
-    unlinked = (distinct_contacts.filter(F.col("episode_id").isNull())
-                .withColumn("episode_cases", F.lit(None).cast("array<bigint>")))
-    rows = linked.unionByName(unlinked)
+    salt = F.when(F.col("episode_id").isNull(),
+                  F.pmod(F.xxhash64(*distinct_contacts.columns), F.lit(NULL_KEY_SPREAD))).otherwise(0)
+    rows = (distinct_contacts.withColumn("_salt", salt)
+            .join(cases, ["episode_id", "_salt"], "left"))
     known = F.col("episode_cases").isNotNull()
     has_episode = F.col("episode_id").isNotNull()
     mismatch = known & ~F.coalesce(F.array_contains("episode_cases", F.col("case_id")), F.lit(False))
