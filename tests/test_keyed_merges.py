@@ -72,3 +72,15 @@ def test_snapshot_keeps_one_latest_row_per_key(spark):
             return {tuple(_scalar(v) for v in r)
                     for r in df[cols].astype(object).itertuples(index=False, name=None)}
         assert canon(rows) <= canon(candidates)
+
+
+def test_merging_in_slices_equals_one_merge(spark):
+    rows = [episode(k % 5, 100 + k, 8100 + k, t(k % 7)) for k in range(35)]   # no ties on key and time
+    rows += [rows[3], rows[11]]                       # exact repeats across slices
+    batch = spark.createDataFrame(rows, EPISODES)
+    whole = history.episodes_upsert(batch, tempfile.mkdtemp(prefix="episodes-whole-"))
+    root = tempfile.mkdtemp(prefix="episodes-slices-")
+    for lo, hi in ((0, 2), (2, 5), (5, 7)):          # slices in loaded_at order
+        sliced = history.episodes_upsert(
+            batch.filter((batch.loaded_at >= t(lo)) & (batch.loaded_at < t(hi))), root)
+    assert sorted(map(tuple, sliced.collect())) == sorted(map(tuple, whole.collect()))
