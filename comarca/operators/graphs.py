@@ -33,12 +33,16 @@ def _stage(df: DataFrame, folder: str) -> DataFrame:
 
 
 def _jump(labels: DataFrame, times: int) -> DataFrame:
-    """Replace each label by its own label ``times`` times (pointer jumping)."""
+    """Replace each label by its own label ``times`` times (pointer jumping).
+
+    Columns other than ``r`` and ``label`` are carried through unchanged.
+    """
+    carried = [c for c in labels.columns if c not in ("r", "label")]
     out = labels
     for _ in range(times):
         hop = labels.select(F.col("r").alias("label"), F.col("label").alias("hop"))
         out = (out.join(hop, "label", "left")
-               .select("r", F.least("label", F.coalesce("hop", "label")).alias("label")))
+               .select("r", *carried, F.least("label", F.coalesce("hop", "label")).alias("label")))
     return out
 
 
@@ -66,11 +70,13 @@ def bipartite_components(edges: DataFrame, left: str, right: str,
             F.explode(F.array("r", "label")).alias("r"), "m")
         spread = offers.groupBy("r").agg(F.min("m").alias("spread"))
         merged = (labels.join(spread, "r", "left")
-                  .select("r", F.least("label", F.coalesce("spread", "label")).alias("label")))
+                  .select("r", F.col("label").alias("old"),
+                          F.least("label", F.coalesce("spread", "label")).alias("label")))
         staged = _stage(merged, f"{work}/merged-{round_no}")
-        jumped = _stage(_jump(staged, JUMPS_PER_ROUND), f"{work}/labels-{round_no}")
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "r")
-                   .filter(F.col("label") != F.col("old")).count())
+        # The round's starting label rides along, so counting changes is a scan.
+        jumped = _stage(_jump(staged, JUMPS_PER_ROUND), f"{work}/round-{round_no}")
+        changed = jumped.filter(F.col("label") != F.col("old")).count()
+        jumped = jumped.select("r", "label")
         log.info("components round %d: %d labels changed in %.1fs", round_no, changed,
                  time.monotonic() - started)
         labels = jumped
