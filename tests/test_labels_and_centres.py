@@ -70,6 +70,7 @@ def _directory(spark, rows):
 
 
 def test_centre_gate_and_slots(spark):
+    # Centres and addresses made up for the test.
     rows = [("Sur", "Calle 1", "Maule", 0), ("Norte", None, "Maule", 1)]
     rows += [(f"C{k}", "x", "Atacama", 10 + k) for k in range(4)]
     rows += [("Solo", "y", "Ñuble", 20), ("Mal", "z", "maule", 21)]
@@ -88,6 +89,7 @@ def test_centre_gate_and_slots(spark):
 
 
 def test_directory_issues(spark):
+    # Made-up directory rows: a repeat, a blank address, a misspelt region with a trailing space.
     rows = [("A", "Calle 1", "Maule", 0), ("A", "Calle 1", "Maule", 1), ("B", " ", "Biobio", 2),
             ("C", "A & B <2>", "Los Ríos ", 3)]
     directory = _directory(spark, rows).withColumn("centre_code", F.lit("same"))
