@@ -5,8 +5,8 @@ Sources are Parquet folders read with ``readStream`` and an explicit schema;
 stream is done with the built-in stateful operators: ``dropDuplicates`` on
 (group, unit) followed by a count per group, in update mode.  There is no
 watermark, because rows may arrive hundreds of days late and must never be
-dropped; the state therefore holds every distinct (group, unit) pair (use the
-RocksDB state store for large volumes).
+dropped; the state therefore holds every distinct (group, unit) pair, and is
+kept in the RocksDB state store rather than on the heap.
 
 Results go through ``foreachBatch`` into a ``VersionedTable``: epoch ``e`` is
 built from the latest version below ``e`` plus the groups updated in ``e`` and
@@ -78,9 +78,28 @@ def monthly_admissions(episodes_stream: DataFrame, territories: DataFrame) -> Da
     return people.groupBy(*ADMISSION_KEYS).agg(F.count(F.lit(1)).alias("admitted"))
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+HEAP_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep stream state in RocksDB (on local disk, checkpointed as changelogs)
+    unless the session already names a state store.
+
+    The deduplication state grows with every distinct (group, unit) ever seen,
+    so it must not live on the executor heap.
+    """
+    current = spark.conf.get(STATE_PROVIDER_KEY, None)
+    if current in (None, "", HEAP_STATE_PROVIDER):
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_STATE_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def start_upsert_query(aggregated: DataFrame, keys: Sequence[str], result_root: str,
                        checkpoint: str, available_now: bool = True,
                        name: str | None = None) -> StreamingQuery:
+    use_disk_backed_state(aggregated.sparkSession)
     writer = (aggregated.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(keyed_upsert_sink(result_root, keys)))
