@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comarca.operators.joins import DEFAULT_BROADCAST_ROWS
 from comarca.operators.indicators import (
     DEFAULT_PERIOD,
     INDICATORS,
@@ -78,12 +79,43 @@ class VersionedTable:
         return self.read()
 
 
+def _null_safe_on(keys: Sequence[str]):
+    """Key equality between aliases ``_cur`` and ``_key``, nulls equal."""
+    cond = None
+    for k in keys:
+        c = F.col(f"_cur.{k}").eqNullSafe(F.col(f"_key.{k}"))
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def merge_rows(current: DataFrame, batch: DataFrame, keys: Sequence[str], order_col: str,
+               max_broadcast_keys: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``current`` with ``batch`` merged in: the latest row per key (nulls equal).
+
+    When the batch's distinct keys pass a bounded count, they are broadcast and
+    split the stored rows map-side (no shuffle of the stored table): rows of
+    untouched keys pass through, and only touched rows plus the batch go
+    through the latest-per-key aggregate.  Larger batches use one aggregate
+    over everything.
+    """
+    current = current.select(*batch.columns)
+    batch_keys = batch.select(*keys).distinct()
+    if batch_keys.limit(max_broadcast_keys + 1).count() > max_broadcast_keys:
+        return latest_per_key(current.unionByName(batch), keys, order_col)
+    lookup = F.broadcast(batch_keys.alias("_key"))
+    stored = current.alias("_cur")
+    on = _null_safe_on(keys)
+    untouched = stored.join(lookup, on, "left_anti").select(*batch.columns)
+    touched = stored.join(lookup, on, "left_semi").select(*batch.columns)
+    return untouched.unionByName(latest_per_key(touched.unionByName(batch), keys, order_col))
+
+
 def merge_latest(table: VersionedTable, batch: DataFrame, keys: Sequence[str],
                  order_col: str) -> DataFrame:
     """Merge ``batch`` into ``table`` keeping the latest row per key; returns the new table."""
     current = table.read()
-    combined = batch if current is None else current.select(*batch.columns).unionByName(batch)
-    merged = latest_per_key(combined, keys, order_col)
+    merged = (latest_per_key(batch, keys, order_col) if current is None
+              else merge_rows(current, batch, keys, order_col))
     version = 0 if current is None else table.current_version() + 1
     return table.write_version(merged, version)
 
