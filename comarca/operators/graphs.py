@@ -6,6 +6,11 @@ min-aggregations) and then jumps each label to its own label ("pointer
 jumping"), which roughly halves the remaining depth.  The loop stops when no
 label changes.  Labels are checkpointed to ``spark.checkpoint.dir`` every round,
 so the lineage stays one round long and a lost executor only repeats a round.
+
+Unlabelled nodes with a single neighbour cannot join two labelled nodes, so
+their edges are left out of the loop: each such node simply takes its
+neighbour's final label.  In the episode graph this drops about half of the
+edges from every round.
 """
 
 from __future__ import annotations
@@ -56,13 +61,19 @@ def bipartite_components(edges: DataFrame, left: str, right: str,
     """
     spark = edges.sparkSession
     work = job_folder(spark, "components")
-    links = _stage(edges.select(F.col(left).alias("l"), F.col(right).alias("r"))
-                   .filter(F.col("l").isNotNull() & F.col("r").isNotNull()).distinct(),
-                   f"{work}/links")
-    labels = _stage(links.select("r").distinct().withColumn("label", F.col("r")), f"{work}/labels-0")
+    pairs = (edges.select(F.col(left).alias("l"), F.col(right).alias("r"))
+             .filter(F.col("l").isNotNull() & F.col("r").isNotNull()).distinct())
+    # Degree by a partial aggregate joined back, not a window, so a hot left
+    # node is pre-counted map-side and its edges can be split by skew handling.
+    degree = pairs.groupBy("l").agg(F.count(F.lit(1)).alias("degree"))
+    links = _stage(pairs.join(degree, "l"), f"{work}/links")
+    every_right = links.select("r").distinct()
+    # Only left nodes with two or more neighbours can merge components.
+    core = links.filter(F.col("degree") > 1).select("l", "r")
+    labels = _stage(core.select("r").distinct().withColumn("label", F.col("r")), f"{work}/labels-0")
     for round_no in range(1, max_rounds + 1):
         started = time.monotonic()
-        edge_labels = links.join(labels, "r")
+        edge_labels = core.join(labels, "r")
         left_min = edge_labels.groupBy("l").agg(F.min("label").alias("m"))
         # Each edge offers its left node's smallest label to the right node and
         # to that node's current root, so whole trees move at once (hooking).
@@ -84,6 +95,10 @@ def bipartite_components(edges: DataFrame, left: str, right: str,
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    # Right nodes reached only through single-neighbour left nodes are their own component.
+    labels = (every_right.join(labels, "r", "left")
+              .select("r", F.coalesce("label", "r").alias("label")))
+    labels = _stage(labels, f"{work}/labels")
     left_labels = links.join(labels, "r").groupBy("l").agg(F.min("label").alias("label"))
     return (labels.withColumnRenamed("r", right),
             left_labels.withColumnRenamed("l", left))

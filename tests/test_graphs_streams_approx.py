@@ -58,6 +58,16 @@ def test_components_small_graph(spark):
     assert got == union_find_groups(pairs)
 
 
+def test_components_without_multi_case_people(spark):
+    # no person has two cases, so every component is one case and its people
+    pairs = [(1, 10), (2, 10), (3, 11), (3, 11), (4, 12)]
+    episodes = spark.createDataFrame(
+        [(i, p, c, "SIC", None, D, None, None, T) for i, (p, c) in enumerate(pairs)], EPISODES)
+    got = {r["person_id"]: (r["group_id"], r["group_people"], r["group_cases"])
+           for r in graphs.linked_case_groups(episodes).collect()}
+    assert got == union_find_groups(pairs)
+
+
 def test_components_match_union_find(spark, sf_dir):
     episodes = read_table(spark, sf_dir, "episodes")
     pairs = [(r["person_id"], r["case_id"]) for r in episodes.select("person_id", "case_id").collect()]
