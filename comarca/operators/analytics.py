@@ -79,26 +79,50 @@ def served_people_by_month(episodes: DataFrame, territories: DataFrame,
               .select("commune_id", "service", "person_id",
                       _month_index(lo).alias("lo"), _month_index(hi).alias("hi")))
     ranges = attach_territory(ranges, territories).select("region", "service", "person_id", "lo", "hi")
-    person = Window.partitionBy("region", "service", "person_id").orderBy("lo", "hi")
-    reach_before = F.max("hi").over(person.rowsBetween(Window.unboundedPreceding, -1))
+    deltas = _range_deltas(ranges, ["region", "service"], "person_id")
+    return (_running_count(_month_index_grid(territories, span), deltas, ["region", "service"])
+            .select("region", "service", _month_of(F.col("m")).alias("month"),
+                    F.lit("served").alias("indicator"), F.col("n").cast("long").alias("n")))
+
+
+def _range_deltas(ranges: DataFrame, keys: list[str], unit: str) -> DataFrame:
+    """Per ``keys`` and month index ``m``, the change in distinct ``unit``s covering ``m``.
+
+    ``ranges`` holds ``keys``, ``unit`` and inclusive month ranges ``lo``..``hi``.
+    Each unit's overlapping or adjacent ranges are merged first (a window over
+    ``keys + unit``, so no window group is larger than one unit's rows), then
+    every merged range gives +1 at its first month and -1 after its last.
+    """
+    unit_rows = Window.partitionBy(*keys, unit).orderBy("lo", "hi")
+    reach_before = F.max("hi").over(unit_rows.rowsBetween(Window.unboundedPreceding, -1))
     starts = F.when(reach_before.isNull() | (F.col("lo") > reach_before + 1), 1).otherwise(0)
     merged = (ranges.withColumn("_starts", starts)
               .withColumn("_run", F.sum("_starts").over(
-                  person.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-              .groupBy("region", "service", "person_id", "_run")
+                  unit_rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+              .groupBy(*keys, unit, "_run")
               .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")))
-    deltas = (merged.select("region", "service", F.inline(F.array(
-                  F.struct(F.col("lo").alias("m"), F.lit(1).alias("d")),
-                  F.struct((F.col("hi") + 1).alias("m"), F.lit(-1).alias("d")))))
-              .groupBy("region", "service", "m").agg(F.sum("d").alias("d")))
-    grid = report_regions(territories).select("region", _services(), F.explode(
+    return (merged.select(*keys, F.inline(F.array(
+                F.struct(F.col("lo").alias("m"), F.lit(1).alias("d")),
+                F.struct((F.col("hi") + 1).alias("m"), F.lit(-1).alias("d")))))
+            .groupBy(*keys, "m").agg(F.sum("d").alias("d")))
+
+
+def _month_index_grid(territories: DataFrame, span: tuple[str, str]) -> DataFrame:
+    first, last = (F.lit(d).cast("date") for d in span)
+    return report_regions(territories).select("region", _services(), F.explode(
         F.sequence(_month_index(first), _month_index(last))).alias("m"))
-    by_month = Window.partitionBy("region", "service").orderBy("m").rowsBetween(
+
+
+def _running_count(grid: DataFrame, deltas: DataFrame, keys: list[str]) -> DataFrame:
+    """``n`` per grid row: the running sum of ``deltas`` over month index ``m``.
+
+    Window groups are one region and service: a few hundred months at most.
+    """
+    by_month = Window.partitionBy(*keys).orderBy("m").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return (grid.join(deltas, ["region", "service", "m"], "left")
+    return (grid.join(deltas, [*keys, "m"], "left")
             .withColumn("n", F.sum(F.coalesce(F.col("d"), F.lit(0))).over(by_month))
-            .select("region", "service", _month_of(F.col("m")).alias("month"),
-                    F.lit("served").alias("indicator"), F.col("n").cast("long").alias("n")))
+            .drop("d"))
 
 
 def monthly_indicators(episodes: DataFrame, contacts: DataFrame, territories: DataFrame,
@@ -203,6 +227,48 @@ def year_over_year_indicators(episodes: DataFrame, contacts: DataFrame, territor
                     change("attentions", "prev_attentions").alias("attentions_change")))
 
 
+def monthly_caseload_flow(episodes: DataFrame, territories: DataFrame,
+                          span: tuple[str, str] = SPAN) -> DataFrame:
+    """Episodes opened, closed and still open at month end, per region, service and month.
+
+    ``opened`` counts distinct episodes admitted in the month, ``closed`` those
+    closed in it (closing on or after admission), and ``open_at_end`` those open
+    on the month's last day: admitted by then and not closed by then, the rule of
+    ``open_caseload_as_of`` applied at every month end.  Open counts come from
+    +1/-1 month deltas of each episode's open months and a running sum, so work
+    stays linear in episodes however long cases stay open; episodes admitted
+    before the span and still open are counted from its first month.
+    """
+    first, last = (F.lit(d).cast("date") for d in span)
+    first_m, last_m = _month_index(first), _month_index(last)
+    ep = attach_territory(
+        episodes.filter(known_service()).select("commune_id", "service", "episode_id",
+                                                "admitted_on", "closed_on"),
+        territories).select("region", "service", "episode_id", "admitted_on", "closed_on")
+    adm_m, close_m = _month_index(F.col("admitted_on")), _month_index(F.col("closed_on"))
+    # Open at the end of month m: admitted in or before m, closed after m.
+    lo = F.greatest(adm_m, first_m)
+    hi = F.least(F.coalesce(close_m - 1, last_m), last_m)
+    ranges = ep.select("region", "service", "episode_id", lo.alias("lo"), hi.alias("hi")).filter(
+        F.col("lo") <= F.col("hi"))
+    open_at_end = _running_count(_month_index_grid(territories, span),
+                                 _range_deltas(ranges, ["region", "service"], "episode_id"),
+                                 ["region", "service"])
+    events = ep.select("region", "service", "episode_id", F.inline(F.array(
+        F.struct(F.lit("opened").alias("kind"), adm_m.alias("m")),
+        F.struct(F.lit("closed").alias("kind"),
+                 F.when(F.col("closed_on") >= F.col("admitted_on"), close_m).alias("m")))))
+    moves = (events.filter(F.col("m").between(first_m, last_m))
+             .groupBy("region", "service", "m")
+             .agg(*[F.count_distinct(F.when(F.col("kind") == k, F.col("episode_id"))).alias(k)
+                    for k in ("opened", "closed")]))
+    return (open_at_end.join(moves, ["region", "service", "m"], "left")
+            .select("region", "service", _month_of(F.col("m")).alias("month"),
+                    F.coalesce("opened", F.lit(0)).cast("long").alias("opened"),
+                    F.coalesce("closed", F.lit(0)).cast("long").alias("closed"),
+                    F.col("n").cast("long").alias("open_at_end")))
+
+
 def open_caseload_as_of(episodes: DataFrame, territories: DataFrame,
                         as_of: str = DEFAULT_OPEN_AS_OF) -> DataFrame:
     """People, cases and episodes open on ``as_of`` per region and service."""

@@ -35,6 +35,10 @@ def open_caseload_as_of(spark: SparkSession, tables_dir: str,
     return analytics.open_caseload_as_of(*_read(spark, tables_dir, "episodes", "territories"), as_of)
 
 
+def monthly_caseload_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.monthly_caseload_flow(*_read(spark, tables_dir, "episodes", "territories"))
+
+
 def time_to_first_contact(spark: SparkSession, tables_dir: str,
                           period: Period = DEFAULT_PERIOD) -> DataFrame:
     return analytics.time_to_first_contact(
