@@ -132,6 +132,13 @@ def write_territory_workbooks(sheet_rows: DataFrame, folder: str,
            .limit(5).collect())
     reject_separators([r["territory"] for r in bad], "territory name")
     run_id = uuid.uuid4().hex[:12]
-    manifest = (sheet_rows.groupBy("level", "territory")
+    # The rows are few bytes but each territory is a file to encode and write, so
+    # AQE would fold the grouping shuffle into one task.  A hash repartition with
+    # a set count (bounded by the catalogue) keeps the writers parallel and
+    # already satisfies the grouping, so no second shuffle is added.
+    territories = sheet_rows.select("level", "territory").distinct().count()
+    writers = max(1, min(territories, spark.sparkContext.defaultParallelism))
+    manifest = (sheet_rows.repartition(writers, "level", "territory")
+                .groupBy("level", "territory")
                 .applyInPandas(_writer(folder, run_id, tuple(sheets)), MANIFEST_SCHEMA))
     return _publish_manifest(manifest, folder, run_id)
