@@ -317,6 +317,46 @@ def time_to_first_contact(episodes: DataFrame, contacts: DataFrame, territories:
         F.min(F.when(at_median, F.col("days"))).cast("long").alias("median_days"))
 
 
+def contact_gap_days(contacts: DataFrame, territories: DataFrame,
+                     period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Days between consecutive contact days of an episode, per region and service.
+
+    Contacts with an episode and ``contact_on`` in the period are reduced to
+    distinct (episode, service, day); a day's commune is its smallest
+    ``commune_id``, which gives the gap its region.  Each day after an
+    episode's first in the period opens one gap, the days since the previous
+    contact day.  The lag window groups one episode's distinct days, so a group
+    is bounded by the days in the period however many rows an episode has.
+    Quantiles are exact (the ceil(q*n)-th smallest gap) and come from a per-day
+    histogram, like the other medians here.
+    """
+    days = (contacts.filter(F.col("episode_id").isNotNull() & known_service()
+                            & contact_in_period(period))
+            .groupBy("episode_id", "service", "contact_on")
+            .agg(F.min("commune_id").alias("commune_id")))
+    episode_days = Window.partitionBy("episode_id", "service").orderBy("contact_on")
+    gaps = (days.withColumn("gap", F.datediff("contact_on", F.lag("contact_on").over(episode_days)))
+            .filter(F.col("gap").isNotNull()))
+    gaps = attach_territory(gaps, territories).select(
+        "region", "service", "episode_id", F.col("gap").cast("long").alias("gap"))
+    totals = gaps.groupBy("region", "service").agg(
+        F.count_distinct("episode_id").alias("episodes"), F.count(F.lit(1)).alias("gaps"),
+        F.max("gap").alias("max_gap_days"))
+    hist = gaps.groupBy("region", "service", "gap").agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy("region", "service")
+    running = group.orderBy("gap").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = hist.withColumn("_all", F.sum("n").over(group)).withColumn("_cum", F.sum("n").over(running))
+    # ceil(n/2) and ceil(9n/10) in integer arithmetic
+    median_rank = F.floor((F.col("_all") + 1) / 2)
+    p90_rank = F.floor((F.col("_all") * 9 + 9) / 10)
+    quantiles = ranked.groupBy("region", "service").agg(
+        F.min(F.when(F.col("_cum") >= median_rank, F.col("gap"))).alias("median_gap_days"),
+        F.min(F.when(F.col("_cum") >= p90_rank, F.col("gap"))).alias("p90_gap_days"))
+    return (totals.join(quantiles, ["region", "service"])
+            .select("region", "service", *[F.col(c).cast("long").alias(c) for c in (
+                "episodes", "gaps", "median_gap_days", "p90_gap_days", "max_gap_days")]))
+
+
 def closed_durations(episodes: DataFrame, period: Period | None = DEFAULT_PERIOD) -> DataFrame:
     """Distinct closed episodes (closed on or after admission) with ``duration`` in days."""
     rows = episodes.filter(F.col("closed_on") >= F.col("admitted_on"))

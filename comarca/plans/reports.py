@@ -45,6 +45,11 @@ def time_to_first_contact(spark: SparkSession, tables_dir: str,
         *_read(spark, tables_dir, "episodes", "contacts", "territories"), period)
 
 
+def contact_gap_days(spark: SparkSession, tables_dir: str,
+                     period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return analytics.contact_gap_days(*_read(spark, tables_dir, "contacts", "territories"), period)
+
+
 def episode_duration_stats(spark: SparkSession, tables_dir: str,
                            period: Period = DEFAULT_PERIOD) -> DataFrame:
     return analytics.episode_duration_stats(*_read(spark, tables_dir, "episodes"), period)
