@@ -357,6 +357,38 @@ def contact_gap_days(contacts: DataFrame, territories: DataFrame,
                 "episodes", "gaps", "median_gap_days", "p90_gap_days", "max_gap_days")]))
 
 
+def service_pathways(episodes: DataFrame) -> DataFrame:
+    """Moves between services: each person's consecutive admissions, as from/to pairs.
+
+    Episodes are reduced to distinct (person, service, admission day) and ordered
+    per person by day, then service (same-day entries in two services give a
+    move of zero days).  Every entry after a person's first is one transition
+    from the previous entry's service.  The lag window groups one person's
+    distinct entries, bounded by services times days however many rows a
+    person has; the lower median of days comes from a per-value histogram.
+    """
+    entries = (episodes.filter(known_service())
+               .select("person_id", "service", "admitted_on").distinct())
+    person = Window.partitionBy("person_id").orderBy("admitted_on", "service")
+    moves = (entries.select("person_id", F.lag("service").over(person).alias("from_service"),
+                            F.col("service").alias("to_service"),
+                            F.datediff("admitted_on", F.lag("admitted_on").over(person))
+                            .cast("long").alias("days"))
+             .filter(F.col("from_service").isNotNull()))
+    totals = moves.groupBy("from_service", "to_service").agg(
+        F.count(F.lit(1)).alias("transitions"), F.count_distinct("person_id").alias("people"))
+    hist = moves.groupBy("from_service", "to_service", "days").agg(F.count(F.lit(1)).alias("n"))
+    pair = Window.partitionBy("from_service", "to_service")
+    running = pair.orderBy("days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = hist.withColumn("_all", F.sum("n").over(pair)).withColumn("_cum", F.sum("n").over(running))
+    medians = ranked.groupBy("from_service", "to_service").agg(
+        F.min(F.when(F.col("_cum") >= F.floor((F.col("_all") + 1) / 2), F.col("days")))
+        .alias("median_days"))
+    return (totals.join(medians, ["from_service", "to_service"])
+            .select("from_service", "to_service",
+                    *[F.col(c).cast("long").alias(c) for c in ("transitions", "people", "median_days")]))
+
+
 def closed_durations(episodes: DataFrame, period: Period | None = DEFAULT_PERIOD) -> DataFrame:
     """Distinct closed episodes (closed on or after admission) with ``duration`` in days."""
     rows = episodes.filter(F.col("closed_on") >= F.col("admitted_on"))

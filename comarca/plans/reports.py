@@ -50,6 +50,10 @@ def contact_gap_days(spark: SparkSession, tables_dir: str,
     return analytics.contact_gap_days(*_read(spark, tables_dir, "contacts", "territories"), period)
 
 
+def service_pathways(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.service_pathways(*_read(spark, tables_dir, "episodes"))
+
+
 def episode_duration_stats(spark: SparkSession, tables_dir: str,
                            period: Period = DEFAULT_PERIOD) -> DataFrame:
     return analytics.episode_duration_stats(*_read(spark, tables_dir, "episodes"), period)
