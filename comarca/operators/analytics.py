@@ -389,6 +389,46 @@ def service_pathways(episodes: DataFrame) -> DataFrame:
                     *[F.col(c).cast("long").alias(c) for c in ("transitions", "people", "median_days")]))
 
 
+READMISSION_DAYS = 365
+
+
+def service_readmissions(episodes: DataFrame, territories: DataFrame,
+                         period: Period = DEFAULT_PERIOD,
+                         within_days: int = READMISSION_DAYS) -> DataFrame:
+    """Admissions in a period that follow the same person's closed episode in that service.
+
+    An episode admitted in the period is a readmission when the person closed
+    another episode of the same service on one of the ``within_days`` days
+    before the admission day (closings before their own admission are ignored).
+    Admissions and closings of a person and service form one event stream
+    ordered by day, admissions first on a day, and a running maximum of earlier
+    closing days answers each admission, so episodes are never paired with one
+    another.  A window group is one person's events in one service.
+    Counts per region (of the admitted episode) and service.
+    """
+    rows = (episodes.filter(known_service())
+            .select("episode_id", "person_id", "service", "commune_id", "admitted_on", "closed_on")
+            .distinct())
+    events = rows.select("episode_id", "person_id", "service", "commune_id", F.inline(F.array(
+        F.struct(F.col("admitted_on").alias("day"), F.lit(0).alias("kind")),
+        F.struct(F.when(F.col("closed_on") >= F.col("admitted_on"), F.col("closed_on")).alias("day"),
+                 F.lit(1).alias("kind"))))).filter(F.col("day").isNotNull())
+    earlier = Window.partitionBy("person_id", "service").orderBy("day", "kind").rowsBetween(
+        Window.unboundedPreceding, -1)
+    last_close = F.max(F.when(F.col("kind") == 1, F.col("day"))).over(earlier)
+    start, end = (F.lit(d).cast("date") for d in period)
+    admitted = (events.withColumn("_last_close", last_close)
+                .filter((F.col("kind") == 0) & (F.col("day") >= start) & (F.col("day") < end))
+                .withColumn("_readmitted", F.col("_last_close") >= F.date_sub(F.col("day"), within_days)))
+    return (attach_territory(admitted, territories)
+            .groupBy("region", "service")
+            .agg(F.count_distinct("episode_id").alias("admissions"),
+                 F.count_distinct(F.when(F.col("_readmitted"), F.col("episode_id"))).alias("readmissions"),
+                 F.count_distinct(F.when(F.col("_readmitted"), F.col("person_id"))).alias("people_readmitted"))
+            .select("region", "service",
+                    *[F.col(c).cast("long").alias(c) for c in ("admissions", "readmissions", "people_readmitted")]))
+
+
 def closed_durations(episodes: DataFrame, period: Period | None = DEFAULT_PERIOD) -> DataFrame:
     """Distinct closed episodes (closed on or after admission) with ``duration`` in days."""
     rows = episodes.filter(F.col("closed_on") >= F.col("admitted_on"))

@@ -54,6 +54,11 @@ def service_pathways(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.service_pathways(*_read(spark, tables_dir, "episodes"))
 
 
+def service_readmissions(spark: SparkSession, tables_dir: str,
+                         period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return analytics.service_readmissions(*_read(spark, tables_dir, "episodes", "territories"), period)
+
+
 def episode_duration_stats(spark: SparkSession, tables_dir: str,
                            period: Period = DEFAULT_PERIOD) -> DataFrame:
     return analytics.episode_duration_stats(*_read(spark, tables_dir, "episodes"), period)
