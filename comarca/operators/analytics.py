@@ -400,26 +400,32 @@ def service_readmissions(episodes: DataFrame, territories: DataFrame,
     An episode admitted in the period is a readmission when the person closed
     another episode of the same service on one of the ``within_days`` days
     before the admission day (closings before their own admission are ignored).
-    Admissions and closings of a person and service form one event stream
-    ordered by day, admissions first on a day, and a running maximum of earlier
-    closing days answers each admission, so episodes are never paired with one
-    another.  A window group is one person's events in one service.
-    Counts per region (of the admitted episode) and service.
+    A person's distinct admission and closing days in one service form one
+    event stream ordered by day, admissions first on a day, and a running
+    maximum of earlier closing days flags each admission day, so episodes are
+    never paired with one another.  The window groups at most two events per
+    day of the data for one person and service, however many episodes a person
+    has; the flag is then joined back to the admitted episodes on person,
+    service and day.  Counts per region (of the admitted episode) and service.
     """
-    rows = (episodes.filter(known_service())
-            .select("episode_id", "person_id", "service", "commune_id", "admitted_on", "closed_on")
-            .distinct())
-    events = rows.select("episode_id", "person_id", "service", "commune_id", F.inline(F.array(
-        F.struct(F.col("admitted_on").alias("day"), F.lit(0).alias("kind")),
-        F.struct(F.when(F.col("closed_on") >= F.col("admitted_on"), F.col("closed_on")).alias("day"),
-                 F.lit(1).alias("kind"))))).filter(F.col("day").isNotNull())
-    earlier = Window.partitionBy("person_id", "service").orderBy("day", "kind").rowsBetween(
-        Window.unboundedPreceding, -1)
+    # Repeated rows need no dedupe: events are distinct and the counts are distinct counts.
+    rows = episodes.filter(known_service()).select(
+        "episode_id", "person_id", "service", "commune_id", "admitted_on", "closed_on")
+    keys = ["person_id", "service"]
+    closing_days = (rows.filter(F.col("closed_on") >= F.col("admitted_on"))
+                    .select(*keys, F.col("closed_on").alias("day"), F.lit(1).alias("kind")))
+    admission_days = rows.select(*keys, F.col("admitted_on").alias("day"), F.lit(0).alias("kind"))
+    events = closing_days.unionByName(admission_days).distinct()
+    earlier = Window.partitionBy(*keys).orderBy("day", "kind").rowsBetween(Window.unboundedPreceding, -1)
     last_close = F.max(F.when(F.col("kind") == 1, F.col("day"))).over(earlier)
     start, end = (F.lit(d).cast("date") for d in period)
-    admitted = (events.withColumn("_last_close", last_close)
-                .filter((F.col("kind") == 0) & (F.col("day") >= start) & (F.col("day") < end))
-                .withColumn("_readmitted", F.col("_last_close") >= F.date_sub(F.col("day"), within_days)))
+    in_period = (F.col("day") >= start) & (F.col("day") < end)
+    flags = (events.withColumn("_last_close", last_close)
+             .filter((F.col("kind") == 0) & in_period)
+             .select(*keys, F.col("day").alias("admitted_on"),
+                     (F.col("_last_close") >= F.date_sub(F.col("day"), within_days)).alias("_readmitted")))
+    admitted = (rows.filter(admitted_condition(period))
+                .join(flags, [*keys, "admitted_on"]))
     return (attach_territory(admitted, territories)
             .groupBy("region", "service")
             .agg(F.count_distinct("episode_id").alias("admissions"),
