@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from comarca.llm import near_duplicates as nd
+from comarca.llm.packing import pack_documents
 from comarca.sources.tables import table_path
 
 
@@ -15,3 +18,13 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's near-duplicate group, on sets of four-word shingles."""
     return nd.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=4)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """All documents packed into training sequences of at most 1024 tokens.
+
+    The vocabulary is ``byte_bpe_50k.json`` in the folder that the environment
+    variable ``TOKENIZER_DIR`` names, unless a file is given.
+    """
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack_documents(_table(spark, tables_dir, "documents"), path)
