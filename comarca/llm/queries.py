@@ -12,9 +12,11 @@ from comarca.llm import warc
 from comarca.llm.decontamination import decontaminate
 from comarca.llm.language import fit_languages, identify_language
 from comarca.llm.packing import pack_documents
+from comarca.llm.pseudonyms import pseudonymise
 from comarca.llm.quality import fit_quality, score_quality
 from comarca.llm.staging import Staging
 from comarca.llm.url_filter import filter_urls
+from comarca.llm.vectors import near_vectors
 from comarca.sources.tables import table_path
 
 
@@ -74,3 +76,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every page by its address."""
     return filter_urls(_table(spark, tables_dir, "pages"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's group of near-equal vectors, whatever their labels."""
+    return near_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def pseudonymised_documents(spark: SparkSession, tables_dir: str, secret: str = "change-me") -> DataFrame:
+    """All documents with personal data replaced; give a secret of your own."""
+    return pseudonymise(_table(spark, tables_dir, "documents"), secret)
