@@ -40,3 +40,28 @@ def star_components(links: DataFrame, a: str, b: str, staging: Staging) -> DataF
                  .filter("u != v").distinct())
         edges = staging.save(small, "stars")
     return edges.toDF("node", "root").union(edges.select("v", "v").distinct())
+
+
+def union_find(links: DataFrame, a: str, b: str, staging: Staging) -> DataFrame:
+    """Components by a distributed union-find.
+
+    Takes and returns what ``star_components`` does. Each round, every root
+    with a link to a smaller root is hung below the smallest one, the trees are
+    flattened by pointer jumping, and links are rewritten to join roots; links
+    within a tree disappear. Every tree with a smaller neighbour merges, so the
+    number of trees at least halves from round to round.
+    """
+    open_links = staging.save(links.selectExpr(f"greatest({a}, {b}) as u", f"least({a}, {b}) as v")
+                              .filter(f"u != v and {a} is not null and {b} is not null").distinct(), "links")
+    parents = open_links.selectExpr("stack(2, u, v) as node").distinct().selectExpr("node", "node as root")
+    while not open_links.isEmpty():
+        hung = staging.save(open_links.groupBy("u").agg({"v": "min"}).toDF("root", "up"), "hung")
+        while not (above := hung.toDF("up", "top")).join(hung, "up", "left_semi").isEmpty():
+            hung = staging.save(hung.join(above, "up", "left").selectExpr("root", "coalesce(top, up) as up"), "flat")
+        parents = staging.save(parents.join(hung, "root", "left")
+                               .selectExpr("node", "coalesce(up, root) as root"), "parents")
+        ends = (open_links.join(hung.toDF("u", "top_u"), "u", "left").join(hung.toDF("v", "top_v"), "v", "left")
+                .selectExpr("coalesce(top_u, u) as x", "coalesce(top_v, v) as y"))
+        open_links = staging.save(ends.filter("x != y").selectExpr("greatest(x, y) as u", "least(x, y) as v")
+                                  .distinct(), "links")
+    return parents

@@ -11,6 +11,7 @@ from comarca.llm import near_duplicates as nd
 from comarca.llm import warc
 from comarca.llm.decontamination import decontaminate
 from comarca.llm.language import fit_languages, identify_language
+from comarca.llm.lines import drop_repeated_lines
 from comarca.llm.packing import pack_documents
 from comarca.llm.pseudonyms import pseudonymise
 from comarca.llm.quality import fit_quality, score_quality
@@ -86,3 +87,8 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, tables_dir: str, secret: str = "change-me") -> DataFrame:
     """All documents with personal data replaced; give a secret of your own."""
     return pseudonymise(_table(spark, tables_dir, "documents"), secret)
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents, with one of each group of equal or near-equal lines kept."""
+    return drop_repeated_lines(_table(spark, tables_dir, "documents")).drop("row_key")
