@@ -7,6 +7,8 @@ temporary folder chosen by the library.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,14 +42,19 @@ def apply_job_conf(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
 
-    Raises when the setting is missing, since executors and restarts need a
-    folder that every node sees.
+    A local session without one gets a temporary folder, since all its tasks
+    run on this machine. On a cluster a missing setting is an error: executors
+    and restarts need a folder that every node sees.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs need a shared folder for "
-            "checkpoints and staged tables")
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: jobs need a shared folder for "
+                "checkpoints and staged tables")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="comarca-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
