@@ -80,8 +80,8 @@ def _trainer(clusters: int):
             own = rows[langs == lang]
             centres = cluster(own, clusters)
             near = own @ centres.T
-            # Half the cosine of the farthest training text: short clean texts stay well inside.
-            floors = [near[near.argmax(axis=1) == c, c].min(initial=1.0) / 2 for c in range(len(centres))]
+            # A third of the farthest training text's cosine: short clean texts stay well inside.
+            floors = [near[near.argmax(axis=1) == c, c].min(initial=1.0) / 3 for c in range(len(centres))]
             yield pd.DataFrame({"lang": lang, "floor": np.array(floors, float), "vector": list(centres)})
     return train
 
