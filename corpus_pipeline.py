@@ -25,25 +25,27 @@ CONTAMINATED_SHARE = 0.0
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Rows of equal id and text are one document."""
-    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    """Each row whole, beside a key; rows of equal id and text are one document."""
+    return docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("row_key"))
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts in no known language; the others carry the language found."""
     model = fit_languages(docs.select("lang", "text"))
-    found = identify_language(_keyed(docs).withColumn("doc_id", F.col("row_key")), model)
-    found = found.filter("not rejected").select(F.col("doc_id").alias("row_key"), "lang_pred").distinct()
-    return (_keyed(docs).join(found, "row_key").withColumn("lang", F.col("lang_pred")).select(*docs.columns))
+    found = identify_language(_keyed(docs).select("row_key", "doc.text"), model, id_col="row_key")
+    found = found.filter("not rejected").selectExpr("doc_id as row_key", "lang_pred").distinct()
+    return (_keyed(docs).join(found, "row_key")
+            .select(F.col("doc").withField("lang", F.col("lang_pred")).alias("doc")).select("doc.*"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of near-equal lines; a document left without text goes."""
     cleaned = (drop_repeated_lines(docs).filter("n_dropped > 0")
                .selectExpr("row_key", "text as cleaned", "n_dropped").dropDuplicates(["row_key"]))
-    return (_keyed(docs).join(cleaned, "row_key", "left")
-            .withColumn("text", F.coalesce("cleaned", "text")).withColumn("n_chars", F.char_length("text").cast("long"))
-            .filter("n_dropped is null or trim(text) != ''").select(*docs.columns))
+    text = F.coalesce("cleaned", "doc.text")
+    return (_keyed(docs).join(cleaned, "row_key", "left").filter("n_dropped is null or trim(cleaned) != ''")
+            .select(F.col("doc").withField("text", text)
+                    .withField("n_chars", F.char_length(text).cast("long")).alias("doc")).select("doc.*"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
