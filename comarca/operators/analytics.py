@@ -38,6 +38,13 @@ def _services() -> Column:
     return F.explode(F.array(*[F.lit(s) for s in SERVICES])).alias("service")
 
 
+def months_to_date(episodes: DataFrame, first: str = SPAN[0]) -> tuple[str, str]:
+    """From ``first`` to the month of the latest admission; dates still to come are slips."""
+    last = episodes.filter(F.col("admitted_on").between(F.lit(first).cast("date"), F.current_date())).agg(
+        F.trunc(F.max("admitted_on"), "month").cast("string").alias("last")).first()["last"]
+    return first, last or first
+
+
 def report_regions(territories: DataFrame) -> DataFrame:
     """Catalogue regions plus ``Sin información``."""
     unknown = territories.sparkSession.createDataFrame([(UNKNOWN_TERRITORY,)], "region string")
@@ -228,7 +235,7 @@ def year_over_year_indicators(episodes: DataFrame, contacts: DataFrame, territor
 
 
 def monthly_caseload_flow(episodes: DataFrame, territories: DataFrame,
-                          span: tuple[str, str] = SPAN) -> DataFrame:
+                          span: tuple[str, str] | None = None) -> DataFrame:
     """Episodes opened, closed and still open at month end, per region, service and month.
 
     ``opened`` counts distinct episodes admitted in the month, ``closed`` those
@@ -237,8 +244,10 @@ def monthly_caseload_flow(episodes: DataFrame, territories: DataFrame,
     ``open_caseload_as_of`` applied at every month end.  Open counts come from
     +1/-1 month deltas of each episode's open months and a running sum, so work
     stays linear in episodes however long cases stay open; episodes admitted
-    before the span and still open are counted from its first month.
+    before the span and still open are counted from its first month.  Without a
+    ``span`` the report runs to the month of the latest admission.
     """
+    span = span or months_to_date(episodes)
     first, last = (F.lit(d).cast("date") for d in span)
     first_m, last_m = _month_index(first), _month_index(last)
     ep = attach_territory(

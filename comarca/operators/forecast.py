@@ -12,15 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from comarca.operators.analytics import report_regions
+from comarca.operators.analytics import months_to_date, report_regions
 from comarca.operators.indicators import SERVICES, attach_territory, known_service
 
-HISTORY = ("2018-01-01", "2024-12-01")
 HORIZON_MONTHS = 6
 
 
 def monthly_admissions(episodes: DataFrame, territories: DataFrame,
-                       history: tuple[str, str] = HISTORY) -> DataFrame:
+                       history: tuple[str, str]) -> DataFrame:
     """Distinct people admitted per region, service and month over the history, zeros included."""
     first, last = (F.lit(d).cast("date") for d in history)
     month = F.trunc("admitted_on", "month")
@@ -38,9 +37,14 @@ def monthly_admissions(episodes: DataFrame, territories: DataFrame,
 
 
 def monthly_admissions_forecast(episodes: DataFrame, territories: DataFrame,
-                                history: tuple[str, str] = HISTORY,
+                                history: tuple[str, str] | None = None,
                                 horizon: int = HORIZON_MONTHS) -> DataFrame:
-    """``region, service, month, forecast, seasonal_mean, level_ratio`` for the next months."""
+    """``region, service, month, forecast, seasonal_mean, level_ratio`` for the next months.
+
+    They follow ``history``, the first days of its first and last month, which
+    by default ends with the month of the latest admission.
+    """
+    history = history or months_to_date(episodes)
     hist = monthly_admissions(episodes, territories, history)
     last = F.lit(history[1]).cast("date")
     recent = F.col("month") > F.add_months(last, -12)

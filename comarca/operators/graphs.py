@@ -17,14 +17,13 @@ from __future__ import annotations
 
 import logging
 import time
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comarca.session import job_folder
 
-MAX_ROUNDS = 64
-
 log = logging.getLogger(__name__)
 
 
@@ -51,8 +50,7 @@ def _jump(labels: DataFrame, times: int) -> DataFrame:
     return out
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str,
-                         max_rounds: int = MAX_ROUNDS) -> tuple[DataFrame, DataFrame]:
+def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
     """Component labels for both sides of ``edges(left, right)``.
 
     Returns ``(right_labels, left_labels)`` as ``(<right>, label)`` and
@@ -71,7 +69,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str,
     # Only left nodes with two or more neighbours can merge components.
     core = links.filter(F.col("degree") > 1).select("l", "r")
     labels = _stage(core.select("r").distinct().withColumn("label", F.col("r")), f"{work}/labels-0")
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         started = time.monotonic()
         edge_labels = core.join(labels, "r")
         left_min = edge_labels.groupBy("l").agg(F.min("label").alias("m"))
@@ -93,8 +91,6 @@ def bipartite_components(edges: DataFrame, left: str, right: str,
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     # Right nodes reached only through single-neighbour left nodes are their own component.
     labels = (every_right.join(labels, "r", "left")
               .select("r", F.coalesce("label", "r").alias("label")))
@@ -110,7 +106,10 @@ def linked_case_groups(episodes: DataFrame) -> DataFrame:
                                          "person_id", "case_id")
     sizes_people = people.groupBy("label").agg(F.count(F.lit(1)).alias("group_people"))
     sizes_cases = cases.groupBy("label").agg(F.count(F.lit(1)).alias("group_cases"))
-    return (people.join(sizes_people, "label").join(sizes_cases, "label")
+    # Sizes are stored first: one join of plain tables, which Spark can split where one group is huge.
+    sizes = _stage(sizes_people.join(sizes_cases, "label"),
+                   f"{job_folder(episodes.sparkSession, 'components')}/sizes")
+    return (people.join(sizes, "label")
             .select("person_id", F.col("label").alias("group_id"), "group_people", "group_cases"))
 
 
@@ -123,6 +122,8 @@ def professional_teams(contacts: DataFrame) -> DataFrame:
     cases = (ccp.filter(F.col("case_id").isNotNull()).select("professional_id", "case_id")
              .join(members, "professional_id")
              .groupBy("label").agg(F.count_distinct("case_id").alias("team_cases")))
-    return (members.join(sizes, "label").join(cases, "label", "left")
+    sizes = _stage(sizes.join(cases, "label", "left"),
+                   f"{job_folder(contacts.sparkSession, 'components')}/sizes")
+    return (members.join(sizes, "label")
             .select("professional_id", F.col("label").alias("team_id"), "team_size",
                     F.coalesce("team_cases", F.lit(0)).alias("team_cases")))

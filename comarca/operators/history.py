@@ -2,10 +2,9 @@
 
 A stored table is a Parquet dataset partitioned by ``version``.  A merge reads
 the current version, combines it with the batch and writes the result into the
-next ``version=<n>`` folder; Spark's commit protocol makes a version visible only
-once complete, and a retry overwrites that one folder, so readers only see
-committed versions.  The
-merge keeps, per key, the row with the greatest load time (``max_by``, a
+next ``version=<n>`` folder.  Readers pass over a version without the
+``_SUCCESS`` file that ends a write, and a retry overwrites that one folder, so a
+merge stopped at any point loses and doubles nothing.  The merge keeps, per key, the row with the greatest load time (``max_by``, a
 partial aggregate), so repeating a batch, splitting it into slices, or resuming
 after a stop all give the same table.
 """
@@ -17,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comarca.operators.joins import DEFAULT_BROADCAST_ROWS
+from comarca.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from comarca.operators.indicators import (
     DEFAULT_PERIOD,
     INDICATORS,
@@ -51,27 +50,21 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def _versions(self) -> DataFrame:
-        return self.spark.read.parquet(self.root)
+    def _finished(self) -> list[int]:
+        """Versions whose write ended: Spark leaves ``_SUCCESS`` only then."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/version=*/_SUCCESS")
+        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
+        return [int(f.getPath().getParent().getName().partition("=")[2]) for f in files or ()]
 
     def current_version(self, before: int | None = None) -> int | None:
-        """Highest committed version, or the highest below ``before``."""
-        try:
-            versions = self._versions()
-            if before is not None:
-                versions = versions.filter(F.col("version") < before)
-            row = versions.agg(F.max("version").alias("v")).first()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
-        return None if row is None or row["v"] is None else int(row["v"])
+        """Highest finished version, or the highest below ``before``."""
+        return max((v for v in self._finished() if before is None or v < before), default=None)
 
     def read(self, before: int | None = None) -> DataFrame | None:
         v = self.current_version(before)
         if v is None:
             return None
-        return self._versions().filter(F.col("version") == v).drop("version")
+        return self.spark.read.parquet(f"{self.root}/version={v}")
 
     def write_version(self, df: DataFrame, version: int) -> DataFrame:
         """Write ``df`` as version ``version`` (replacing a failed or repeated attempt)."""
@@ -92,17 +85,14 @@ def merge_rows(current: DataFrame, batch: DataFrame, keys: Sequence[str], order_
                max_broadcast_keys: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``current`` with ``batch`` merged in: the latest row per key (nulls equal).
 
-    When the batch's distinct keys pass a bounded count, they are broadcast and
-    split the stored rows map-side (no shuffle of the stored table): rows of
-    untouched keys pass through, and only touched rows plus the batch go
-    through the latest-per-key aggregate.  Larger batches use one aggregate
-    over everything.
+    Rows of untouched keys pass through as they are, and only touched rows plus
+    the batch go through the latest-per-key aggregate.  Batch keys of at most
+    ``max_broadcast_keys`` rows are broadcast, so the stored table is split
+    without a shuffle; more keys give the same rows by a shuffled join.
     """
     current = current.select(*batch.columns)
     batch_keys = batch.select(*keys).distinct()
-    if batch_keys.limit(max_broadcast_keys + 1).count() > max_broadcast_keys:
-        return latest_per_key(current.unionByName(batch), keys, order_col)
-    lookup = F.broadcast(batch_keys.alias("_key"))
+    lookup = broadcast_if_small(batch_keys, max_broadcast_keys).alias("_key")
     stored = current.alias("_cur")
     on = _null_safe_on(keys)
     untouched = stored.join(lookup, on, "left_anti").select(*batch.columns)
@@ -141,7 +131,7 @@ def territory_counts(episodes: DataFrame, contacts: DataFrame, territories: Data
     facts = attach_territory(indicator_facts(episodes, contacts, period), territories)
     exploded = facts.select("service", "indicator", "tag", "unit", F.inline(level_entries(levels)))
     if only is not None:
-        exploded = exploded.join(F.broadcast(only), ["level", "territory"], "left_semi")
+        exploded = exploded.join(broadcast_if_small(only), ["level", "territory"], "left_semi")
     counts = (exploded.groupBy("level", "territory", "service", "indicator")
               .agg(count_units().alias("n")))
     return widen(counts, ["level", "territory", "service"])
@@ -155,15 +145,14 @@ def refresh_indicators(stored: DataFrame, episodes: DataFrame, contacts: DataFra
 
     ``episodes`` and ``contacts`` are the full source tables after the batch was
     appended; distinct counts cannot be patched, so touched territories are
-    recounted from all their facts.  The touched set is bounded by the
-    territory catalogue, which makes its broadcast safe.
+    recounted from all their facts.
     """
     touched = touched_territories(batch_episodes, batch_contacts, territories, period, levels)
     touched = touched.checkpoint()
     fresh = territory_counts(episodes, contacts, territories, period, levels, only=touched)
-    grid = (territory_grid(territories, levels).join(F.broadcast(touched), ["level", "territory"], "left_semi")
+    grid = (territory_grid(territories, levels).join(broadcast_if_small(touched), ["level", "territory"], "left_semi")
             .select("level", "territory", F.explode(F.array(*[F.lit(s) for s in SERVICES])).alias("service")))
     recomputed = (grid.join(fresh, ["level", "territory", "service"], "left")
                   .fillna(0, list(INDICATORS)).select("level", "territory", "service", *INDICATORS))
-    kept = stored.join(F.broadcast(touched), ["level", "territory"], "left_anti")
+    kept = stored.join(broadcast_if_small(touched), ["level", "territory"], "left_anti")
     return kept.unionByName(recomputed)

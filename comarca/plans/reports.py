@@ -35,8 +35,9 @@ def open_caseload_as_of(spark: SparkSession, tables_dir: str,
     return analytics.open_caseload_as_of(*_read(spark, tables_dir, "episodes", "territories"), as_of)
 
 
-def monthly_caseload_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.monthly_caseload_flow(*_read(spark, tables_dir, "episodes", "territories"))
+def monthly_caseload_flow(spark: SparkSession, tables_dir: str,
+                          span: tuple[str, str] | None = None) -> DataFrame:
+    return analytics.monthly_caseload_flow(*_read(spark, tables_dir, "episodes", "territories"), span)
 
 
 def time_to_first_contact(spark: SparkSession, tables_dir: str,
@@ -122,6 +123,7 @@ def professional_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_admissions_forecast(spark: SparkSession, tables_dir: str,
-                                horizon: int = forecast.HORIZON_MONTHS) -> DataFrame:
+                                horizon: int = forecast.HORIZON_MONTHS,
+                                history: tuple[str, str] | None = None) -> DataFrame:
     return forecast.monthly_admissions_forecast(*_read(spark, tables_dir, "episodes", "territories"),
-                                                horizon=horizon)
+                                                history=history, horizon=horizon)

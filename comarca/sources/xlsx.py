@@ -12,6 +12,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 from xml.etree import ElementTree as ET
@@ -60,12 +61,20 @@ def open_workbook(content: bytes) -> zipfile.ZipFile:
     return zf
 
 
+def _part(zf: zipfile.ZipFile, name: str) -> ET.Element:
+    """One XML part; a missing, damaged or malformed one means that the file is no workbook."""
+    try:
+        return ET.fromstring(zf.read(name))
+    except (ET.ParseError, KeyError, zipfile.BadZipFile, zlib.error, ValueError) as exc:
+        raise NotAWorkbook(f"{name}: {exc}") from exc
+
+
 def _sheet_targets(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
     """``(name, part path)`` of every sheet, in workbook order."""
-    workbook = ET.fromstring(zf.read("xl/workbook.xml"))
+    workbook = _part(zf, "xl/workbook.xml")
     rels = {}
     if "xl/_rels/workbook.xml.rels" in zf.namelist():
-        for rel in ET.fromstring(zf.read("xl/_rels/workbook.xml.rels")):
+        for rel in _part(zf, "xl/_rels/workbook.xml.rels"):
             target = rel.get("Target", "")
             target = target.lstrip("/") if target.startswith("/") else posixpath.normpath(
                 posixpath.join("xl", target))
