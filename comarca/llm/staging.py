@@ -18,8 +18,8 @@ class Staging:
         self.folder = job_folder(spark, job)
         self._count = 0
 
-    def save(self, df: DataFrame, name: str = "table") -> DataFrame:
+    def save(self, df: DataFrame, name: str = "table", compression: str | None = None) -> DataFrame:
         self._count += 1
         path = f"{self.folder}/{self._count:03d}-{name}"
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
         return df.sparkSession.read.schema(df.schema).parquet(path)

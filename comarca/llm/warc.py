@@ -82,7 +82,7 @@ def _reached(records: DataFrame, staging: Staging) -> DataFrame:
 
 
 def read_archives(spark: SparkSession, path: str, staging: Staging) -> DataFrame:
-    """Records of uncompressed archives as ``(file, at, headers, block)``.
+    """Records of uncompressed archives as ``(file, headers, block)``.
 
     Files are read in splits at every occurrence of the record mark, also of
     marks inside payloads. Each candidate names the place where its record would
@@ -94,7 +94,7 @@ def read_archives(spark: SparkSession, path: str, staging: Staging) -> DataFrame
         spark.read.option("lineSep", MAGIC).text(path)
         .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
                 F.monotonically_increasing_id().alias("n"), "value")
-        .withColumn("size", F.octet_length("value") + mark), "pieces")
+        .withColumn("size", F.octet_length("value") + mark), "pieces", compression="zstd")
     before = (raw.groupBy("file", "split").agg(F.sum("size").alias("size"))
               .selectExpr("file", "split", "sum(size) over (partition by file order by split) - size as base"))
     places = (raw.select("file", "split", "n", "size", F.substring_index("value", END, 1).alias("headers"))
@@ -102,18 +102,20 @@ def read_archives(spark: SparkSession, path: str, staging: Staging) -> DataFrame
               .withColumn("at", F.expr("base + sum(size) over (partition by file, split order by n) - size") - mark)
               .withColumn("length", F.regexp_extract("headers", r"(?i)(?:^|\n)Content-Length: *(\d+)", 1))
               .withColumn("next", F.expr(f"at + {mark + 8} + octet_length(headers) + try_cast(length as bigint)")))
-    places = staging.save(places.select("file", "split", "n", "at", "next"), "places")
+    places = staging.save(places.select("file", "n", "at", "next"), "places")
     starts = _reached(places.filter("at >= 0").select("file", "at", "next"), staging)
-    owned = (places.filter("at >= 0").join(starts.withColumn("start", F.col("at")), ["file", "at"], "left")
-             .selectExpr("file", "split", "n", "at",
-                         "last(start, true) over (partition by file order by at) as start"))
-    whole = (raw.select("file", "split", "n", "value").join(owned, ["file", "split", "n"])
-             .groupBy("file", "start").agg(F.array_sort(F.collect_list(F.struct("at", "value"))).alias("parts"))
-             .select("file", F.col("start").alias("at"),
-                     F.array_join(F.col("parts.value"), MAGIC).alias("record")))
+    owned = (places.join(starts.withColumn("start", F.col("at")), ["file", "at"], "left")
+             .selectExpr("file", "n", "at", "last(start, true) over (partition by file order by at) as start"))
+    # Most records are one piece and stay where they are; only the others move.
+    apart = staging.save(owned.selectExpr("n", "at", "start", "count(*) over (partition by file, start) as pieces")
+                         .filter("start is null or pieces > 1").select("n", "at", "start"), "apart")
+    single = raw.join(broadcast_if_small(apart.select("n")), "n", "left_anti").selectExpr("file", "value as record")
+    joined = (raw.join(broadcast_if_small(apart.filter("start is not null")), "n")
+              .groupBy("file", "start").agg(F.array_sort(F.collect_list(F.struct("at", "value"))).alias("parts"))
+              .select("file", F.array_join(F.col("parts.value"), MAGIC).alias("record")))
     headers = F.substring_index("record", END, 1)
     length = F.regexp_extract(headers, r"(?i)(?:^|\n)Content-Length: *(\d+)", 1).cast("int")
-    return whole.select("file", "at", headers.alias("headers"), F.substring(
+    return single.unionAll(joined).select("file", headers.alias("headers"), F.substring(
         F.col("record").cast("binary"), F.octet_length(headers) + 5, length).alias("block"))
 
 
