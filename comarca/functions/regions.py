@@ -5,6 +5,8 @@ All helpers return Spark Columns so they run inside whole-stage codegen.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,8 +43,8 @@ REGION_ALIASES = {"rm": "Región Metropolitana", "metropolitana": "Región Metro
 UNKNOWN_TERRITORY = "Sin información"
 
 # Accented letters folded to their base letter when matching typed names.
-_ACCENTED = "áéíóúàèìòùâêîôûäëïöüãõñçÁÉÍÓÚÀÈÌÒÙÂÊÎÔÛÄËÏÖÜÃÕÑÇ"
-_PLAIN = "aeiouaeiouaeiouaeiouaoncAEIOUAEIOUAEIOUAEIOUAONC"
+_ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x1F00)) if unicodedata.normalize("NFD", c)[0].isascii())
+_PLAIN = "".join(unicodedata.normalize("NFD", c)[0] for c in _ACCENTED)
 
 
 def regions_frame(spark: SparkSession) -> DataFrame:

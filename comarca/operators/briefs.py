@@ -132,6 +132,13 @@ def template_paragraphs(docx: bytes) -> list[str]:
     return out
 
 
+def _plain(text: str) -> Text:
+    """Text between tags; a tag of any other form is an error, never printed."""
+    if "{{" in text or "{%" in text:
+        raise TemplateError(f"unknown tag in {text!r}")
+    return Text(text)
+
+
 def parse_paragraph(text: str) -> list:
     """Parse one paragraph into a list of Text / Field / Loop nodes."""
     root: list = []
@@ -140,7 +147,7 @@ def parse_paragraph(text: str) -> list:
     pos = 0
     for m in _TOKEN.finditer(text):
         if m.start() > pos:
-            stack[-1].append(Text(text[pos:m.start()]))
+            stack[-1].append(_plain(text[pos:m.start()]))
         if m.group("field"):
             stack[-1].append(Field(m.group("field")))
         elif m.group("var"):
@@ -157,7 +164,7 @@ def parse_paragraph(text: str) -> list:
     if loops:
         raise TemplateError(f"for block not closed within its paragraph: {text!r}")
     if pos < len(text):
-        stack[-1].append(Text(text[pos:]))
+        stack[-1].append(_plain(text[pos:]))
     return root
 
 

@@ -244,47 +244,47 @@ def territory_sheets(episodes: DataFrame, contacts: DataFrame, territories: Data
     facts = attach_territory(indicator_facts(episodes, contacts, period), territories)
     sheet_list = F.filter(F.array(F.col("service"), F.lit(TOTAL_SHEET)),
                           lambda s: s.isin(*sheets))
-    # One entry for the commune row (keyed by region and commune) and one
-    # Total entry per requested level.
+    # One entry for the commune row (keyed by id, as names may repeat; null if
+    # unknown) and one Total entry per requested level.
+    no_id = F.lit(None).cast(territories.schema["commune_id"].dataType).alias("commune_id")
     entries = F.array(
         F.struct(F.lit("commune_row").alias("level"), F.col("region").alias("territory"),
-                 F.col("commune").alias("commune")),
-        *[F.struct(F.lit(lvl).alias("level"), F.col(lvl).alias("territory"),
-                   F.lit(None).cast("string").alias("commune")) for lvl in levels])
+                 F.when(F.col("region") != UNKNOWN_TERRITORY, F.col("commune_id")).alias("commune_id")),
+        *[F.struct(F.lit(lvl).alias("level"), F.col(lvl).alias("territory"), no_id) for lvl in levels])
     counts = (facts
               .select("indicator", "tag", "unit", F.explode(sheet_list).alias("sheet"),
                       F.inline(entries))
-              .groupBy("level", "territory", "commune", "sheet", "indicator")
+              .groupBy("level", "territory", "commune_id", "sheet", "indicator")
               .agg(count_units().alias("n")))
-    wide = widen(counts, ["level", "territory", "commune", "sheet"])
+    wide = widen(counts, ["level", "territory", "commune_id", "sheet"])
 
     # Every output row is a slot looking up one counted row: a member commune
-    # reads its commune row (by region and commune), a Total reads its
+    # reads its commune row (by region and id), a Total reads its
     # territory's row.  One join keeps the counts a single plan branch, so the
     # facts are scanned and shuffled once.
     spark = territories.sparkSession
-    catalogue = territories.select("commune", "region", F.inline(level_entries(levels)))
+    catalogue = territories.select("commune_id", "commune", "region", F.inline(level_entries(levels)))
     unknown = spark.createDataFrame(
         [(UNKNOWN_TERRITORY, UNKNOWN_TERRITORY, lvl, UNKNOWN_TERRITORY) for lvl in levels],
-        "commune string, region string, level string, territory string")
+        "commune string, region string, level string, territory string").withColumn("commune_id", no_id)
     members = catalogue.unionByName(unknown).distinct()
     sheet_values = F.explode(F.array(*[F.lit(s) for s in sheets])).alias("sheet")
     member_slots = members.select(
         F.col("level").alias("out_level"), F.col("territory").alias("out_territory"),
-        F.lit("commune_row").alias("level"), F.col("region").alias("territory"), "commune",
+        F.lit("commune_row").alias("level"), F.col("region").alias("territory"), "commune_id", "commune",
         sheet_values, F.lit(False).alias("is_total"))
     total_slots = members.select("level", "territory").distinct().select(
         F.col("level").alias("out_level"), F.col("territory").alias("out_territory"),
-        "level", "territory", F.lit(None).cast("string").alias("commune"),
+        "level", "territory", no_id, F.lit(None).cast("string").alias("commune"),
         sheet_values, F.lit(True).alias("is_total"))
     slots = member_slots.unionByName(total_slots)
     on = ((slots["level"] == wide["level"]) & (slots["territory"] == wide["territory"])
-          & (slots["sheet"] == wide["sheet"]) & slots["commune"].eqNullSafe(wide["commune"]))
+          & (slots["sheet"] == wide["sheet"]) & slots["commune_id"].eqNullSafe(wide["commune_id"]))
     filled = (slots.join(wide, on, "left")
               .select(F.col("out_level").alias("level"), F.col("out_territory").alias("territory"),
-                      slots["sheet"], F.coalesce(slots["commune"], F.lit(TOTAL_ROW)).alias("commune"),
+                      slots["sheet"], slots["commune_id"], F.coalesce(slots["commune"], F.lit(TOTAL_ROW)).alias("commune"),
                       "is_total", *[F.coalesce(wide[i], F.lit(0)).alias(i) for i in INDICATORS]))
-    order = Window.partitionBy("level", "territory", "sheet").orderBy("is_total", "commune")
+    order = Window.partitionBy("level", "territory", "sheet").orderBy("is_total", "commune", "commune_id")
     return (filled
             .withColumn("row_idx", (F.row_number().over(order) - 1).cast("long"))
             .select("level", "territory", "sheet", "row_idx", "commune", *INDICATORS))

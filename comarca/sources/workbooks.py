@@ -128,12 +128,25 @@ def workbook_sheet_lists(files: DataFrame) -> DataFrame:
     return files.select("path", "content").mapInPandas(_sheet_lists, SHEET_LIST_SCHEMA)
 
 
+def plain_number(num: Column) -> Column:
+    """A double in its shortest decimal form, never with an exponent."""
+    text = num.cast("string")
+    digits = F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)E", 1), r"\.0$|\.", "")
+    power = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int")
+    whole = F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, "0")
+    rest = F.substring(digits, power + 2, F.length(digits))
+    return (F.when(power.isNull(), text)
+            .otherwise(F.concat(F.when(num < 0, "-").otherwise(""), F.when(
+                power < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits))
+                .otherwise(F.concat(whole, F.when(rest != "", F.concat(F.lit("."), rest)).otherwise(""))))))
+
+
 def cell_text() -> Column:
     """A cell as text: strings as stored, numbers in shortest form without ``.0``."""
     num = F.col("num_value")
     whole = (num == F.floor(num)) & (F.abs(num) < F.lit(1e15))
     return F.coalesce(F.col("text_value"),
-                      F.when(whole, num.cast("long").cast("string")).otherwise(num.cast("string")))
+                      F.when(whole, num.cast("long").cast("string")).otherwise(plain_number(num)))
 
 
 def scan_territory_workbooks(files: DataFrame, sheet: str = TERRITORY_SHEET,

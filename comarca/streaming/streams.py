@@ -60,12 +60,14 @@ def keyed_upsert_sink(root: str, keys: Sequence[str]):
 
 
 def daily_attentions(contacts_stream: DataFrame) -> DataFrame:
-    """Distinct attentions per service, day and commune, kept current as rows arrive."""
+    """Distinct attentions per service, day and commune, kept current as rows arrive.
+
+    A group whose contacts all lack what is counted has 0 attentions.
+    """
     units = (contacts_stream.filter(known_service())
              .select("service", "contact_on", "commune_id", attention_unit().alias("unit"))
-             .filter(F.col("unit").isNotNull())
              .dropDuplicates([*ATTENTION_KEYS, "unit"]))
-    return units.groupBy(*ATTENTION_KEYS).agg(F.count(F.lit(1)).alias("attentions"))
+    return units.groupBy(*ATTENTION_KEYS).agg(F.count("unit").alias("attentions"))
 
 
 def monthly_admissions(episodes_stream: DataFrame, territories: DataFrame) -> DataFrame:

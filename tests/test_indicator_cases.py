@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from comarca.operators import indicators
 from comarca.schemas import CONTACTS, EPISODES, TERRITORIES
+from comarca.streaming.streams import daily_attentions
 
 PERIOD = ("2021-01-01", "2022-01-01")
 D = dt.date.fromisoformat
@@ -111,3 +113,20 @@ def test_admitted_never_exceeds_served(spark, sf_dir):
     communes = got.filter("level = 'commune'")
     regions = got.filter("level = 'region'")
     assert regions.agg({"served": "sum"}).first()[0] <= communes.agg({"served": "sum"}).first()[0]
+
+
+def test_communes_that_share_a_name_keep_their_rows(maule):
+    episodes, contacts, territories = maule
+    renamed = territories.replace("Curicó", "Talca", "commune")
+    rows = indicators.totals_table(episodes, contacts, renamed, PERIOD).filter("region = 'Maule'").orderBy("row_idx").collect()
+    first = indicators.totals_table(episodes, contacts, territories, PERIOD).filter("region = 'Maule'").collect()
+    counts = {r.commune: tuple(r)[3:] for r in first}
+    assert [(r.commune, tuple(r)[3:]) for r in rows] == [
+        ("Linares", counts["Linares"]), ("Talca", counts["Talca"]), ("Talca", counts["Curicó"]), ("Total", counts["Total"])]
+
+
+def test_daily_attentions_shows_groups_without_a_case(maule):
+    contacts = maule[1].filter("contact_id = 300")
+    caseless = contacts.withColumn("case_id", F.lit(None).cast("long"))
+    assert [r.attentions for r in daily_attentions(caseless).collect()] == [0]
+    assert [r.attentions for r in daily_attentions(caseless.unionByName(contacts)).collect()] == [1]
