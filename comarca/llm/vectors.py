@@ -16,7 +16,8 @@ from comarca.llm.staging import Staging
 from comarca.session import ship_package
 
 # Vectors that fit the codebooks, queries that set how far to search, vectors compared at once.
-SAMPLE, QUERIES, BLOCK = 10_000, 500, 1000
+SAMPLE, QUERIES, BLOCK = 10_000, 5000, 1000
+FEW = 100  # with fewer linked queries than this, made-up partners also set how far to search
 CELL_VECTORS = 200  # aimed at per cell of the grid
 STEPS = 400  # steps in which distances between cells are counted
 
@@ -49,6 +50,23 @@ def nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((centres**2).sum(axis=1) - 2 * rows @ centres.T).argmin(axis=1)
 
 
+def unlinked(rows: np.ndarray, cosine: float) -> np.ndarray:
+    """Rows of which no two are linked: the first of each group of near copies."""
+    kept = np.ones(len(rows), bool)
+    for i in range(len(rows)):
+        if kept[i]:
+            kept[i + 1:] &= rows[i + 1:] @ rows[i] < cosine
+    return rows[kept]
+
+
+def partners(rows: np.ndarray, cosine: float) -> np.ndarray:
+    """For each unit row another one in a random direction, at exactly ``cosine``."""
+    aside = np.random.default_rng(2).normal(size=rows.shape)
+    aside -= (aside * rows).sum(axis=1, keepdims=True) * rows
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    return cosine * rows + np.sqrt(max(0.0, 1 - cosine**2)) * aside
+
+
 class Grid:
     """Cells made of one centre for each half of a vector."""
 
@@ -112,11 +130,15 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.999,
     Rows that repeat an id count as one vector, that of the smallest value.
 
     Codebooks for the vectors' halves are fitted on ``SAMPLE`` rows; their
-    product is a grid of cells that indexes every row. ``QUERIES`` rows are
-    compared with all others to learn how far apart the cells of linked vectors
-    lie, and cells are visited up to the distance that finds the share
-    ``recall`` of those links. Visited pairs of cells are compared in blocks of
-    bounded size, which return counts and one root per vector, never pairs.
+    product is a grid of cells that indexes every row. Up to ``QUERIES`` rows, one
+    of each group of near copies, are compared with all others to learn how far
+    apart the cells of linked vectors lie, and cells are visited up to the
+    distance that finds the share ``recall`` of those links. Every query weighs
+    the same and equal vectors count once, so a large group does not hide the
+    links of others. If fewer than ``FEW`` queries have links, the distance also
+    finds that share of partners made up at the least cosine. Visited pairs of
+    cells are compared in blocks of bounded size, which return counts and one
+    root per vector, never pairs.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -134,18 +156,20 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.999,
     size = int(np.clip(np.sqrt(count / CELL_VECTORS), 1, 256))
     cut = max(1, width[0] // 2)
     grid = Grid(codebook(sample[:, :cut], size), codebook(sample[:, cut:], size))
-    queries = sample[:QUERIES]
+    queries = unlinked(sample[:QUERIES], cosine)
     query_cells = grid.cell(queries)
     farthest = float(grid.gaps[0].max() + grid.gaps[1].max()) or 1.0
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(start, BLOCK) for b in batches for start in range(0, b.num_rows, BLOCK)):
             rows = unit_vectors(batch.column("v").to_pylist())
             cells = grid.cell(rows)
-            linked, query = np.nonzero(rows @ queries.T >= cosine)
+            near = rows @ queries.T
+            # Vectors equal to the query, itself among them, are in its cell and tell nothing.
+            linked, query = np.nonzero((near >= cosine) & (near < 1 - 1e-12))
             gaps = grid.gap(cells[linked], query_cells[query]) / farthest * STEPS
-            steps = np.zeros((len(rows), 1), int).tolist()
-            for i, step in zip(linked.tolist(), np.ceil(gaps).astype(int).tolist()):
+            steps = [[] for _ in range(len(rows))]
+            for i, step in zip(linked.tolist(), (query * (STEPS + 1) + np.ceil(gaps).astype(int)).tolist()):
                 steps[i].append(step)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("vec_id"), batch.column("v"), pa.array(cells, pa.int64()),
@@ -153,10 +177,17 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.999,
 
     placed = staging.save(usable.select("vec_id", "v").mapInArrow(
         place, f"vec_id long, v {dict(usable.dtypes)['v']}, cell long, steps array<int>"), "placed")
-    found = placed.selectExpr("explode(slice(steps, 2, size(steps))) as step").groupBy("step").count().toPandas()
+    found = (placed.selectExpr("explode(steps) as step", "xxhash64(v) as value").distinct()
+             .groupBy("step").count().toPandas())
+    found["query"], found["step"] = found.step // (STEPS + 1), found.step % (STEPS + 1)
+    found["weight"] = found["count"] / found.groupby("query")["count"].transform("sum")
     found = found.sort_values("step")
-    share = found["count"].cumsum() / max(1, found["count"].sum())
-    reach = (found.step[share >= recall].min() if len(found) else 0) / STEPS * farthest + 1e-9
+    share = found.weight.cumsum() / max(1, found.weight.sum())
+    reach = (found.step[share >= min(recall, share.max())].min() if len(found) else 0) / STEPS * farthest
+    if found["query"].nunique() < FEW:
+        gaps = grid.gap(grid.cell(sample), grid.cell(partners(sample, cosine)))
+        reach = max(reach, float(np.quantile(gaps, recall, method="higher")))
+    reach += 1e-9
 
     def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -7,6 +7,7 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 
 from comarca.llm.language import fit_languages, identify_language
 from comarca.llm.quality import fit_quality, score_quality
@@ -99,3 +100,18 @@ def test_vectors(spark):
     assert all(got[i][1] == min(np.flatnonzero(linked[i])) for i in range(400))
     assert all(got[i] == (0, i, True) for i, _ in odd)
     assert near_vectors(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("pairs", [500, 10])
+def test_links_are_found_beside_a_large_group_of_copies(spark, pairs):
+    rng = np.random.default_rng(3)
+    rows = rng.normal(size=(5000, 32))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    rows = np.vstack([rows, rows[:pairs] + rng.normal(size=(pairs, 32)) * 0.07, np.repeat(rows[-1:], 2500, axis=0)])
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    got = by_id(near_vectors(spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")),
+                "n_links")
+    few = [i for i in range(len(rows)) if 0 < links[i] < 100]
+    assert len(few) > pairs and sum(got[i] for i in few) >= 0.99 * links[few].sum()
+    assert got[4999] == links[4999] == 2500
