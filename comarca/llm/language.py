@@ -16,6 +16,10 @@ from comarca.session import ship_package
 
 BITS, SIZES = 13, (2, 3)
 UNDETERMINED = "und"
+# Short texts lie farther from their centroid than long ones, so the least cosine goes by length.
+LENGTHS = np.array([4, 8, 16, 32, 64, 128, 256, 512, 1024])
+# It is this share of the cosine that all but the lowest twentieth of held-out texts reach.
+MARGIN, LOWEST, HELD_OUT = 0.5, 0.05, 400
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
 
@@ -41,9 +45,21 @@ def cluster(rows: np.ndarray, clusters: int, rounds: int = 10) -> np.ndarray:
     return centres
 
 
+def least_cosines(texts: list[str], weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Least cosine to accept for each of ``LENGTHS``, from starts of texts that did not shape the centres."""
+    floors = np.zeros(len(LENGTHS))
+    for i, length in enumerate(LENGTHS):
+        starts = [t[:length] for t in texts if len(t) >= length and any(map(str.isalpha, t[:length]))]
+        floors[i] = floors[max(0, i - 1)]
+        if starts:
+            near = (_unit(np.stack([_profile(t) for t in starts]) * weights) @ centres.T).max(axis=1)
+            floors[i] = MARGIN * np.quantile(near, LOWEST)
+    return floors
+
+
 @dataclass
 class LanguageModel:
-    """Term weights, and for each centroid its language and the least cosine it accepts."""
+    """Term weights, and for each centroid its language and the least cosine it accepts by text length."""
 
     weights: np.ndarray
     languages: list[str]
@@ -57,32 +73,33 @@ class LanguageModel:
         if spoken and self.languages:
             rows = _unit(np.stack([_profile(texts[i]) for i in spoken]) * self.weights)
             near = rows @ self.centroids.T
-            for i, row, best in zip(spoken, near, near.argmax(axis=1).tolist()):
+            sizes = np.searchsorted(LENGTHS, [len(texts[i]) for i in spoken], side="right") - 1
+            for i, row, best, size in zip(spoken, near, near.argmax(axis=1).tolist(), np.maximum(sizes, 0).tolist()):
                 out[i] = (self.languages[best], float(min(1.0, max(0.0, row[best]))),
-                          bool((row < self.floors).all()))
+                          bool((row < self.floors[:, size]).all()))
         return out
 
 
 def _trainer(clusters: int):
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        langs, rows = [], []
+        langs, rows, texts = [], [], []
         for batch in batches:
             langs += batch.lang.tolist()
             rows += [_profile(t) for t in batch.text]
+            texts += [t[:LENGTHS[-1]] for t in batch.text]
         if not rows:
             return
         rows = np.stack(rows)
         weights = np.log((1 + len(rows)) / (1 + (rows > 0).sum(axis=0))).astype(np.float32) + 1
         rows = _unit(rows * weights)
-        yield pd.DataFrame({"lang": [None], "floor": [0.0], "vector": [weights]})
+        yield pd.DataFrame({"lang": [None], "floors": [np.zeros(0)], "vector": [weights]})
         langs = np.array(langs)
         for lang in sorted(set(langs.tolist())):
             own = rows[langs == lang]
             centres = cluster(own, clusters)
-            near = own @ centres.T
-            # A third of the farthest training text's cosine: short clean texts stay well inside.
-            floors = [near[near.argmax(axis=1) == c, c].min(initial=1.0) / 3 for c in range(len(centres))]
-            yield pd.DataFrame({"lang": lang, "floor": np.array(floors, float), "vector": list(centres)})
+            held_out = [texts[i] for i in np.flatnonzero(langs == lang)[1::2][:HELD_OUT]] or [texts[np.argmax(langs == lang)]]
+            floors = least_cosines(held_out, weights, cluster(own[::2], clusters))
+            yield pd.DataFrame({"lang": lang, "floors": [floors] * len(centres), "vector": list(centres)})
     return train
 
 
@@ -98,14 +115,14 @@ def fit_languages(texts: DataFrame, sample_rows: int = 4000, clusters: int = 4)
     counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     share = {lang: min(1.0, sample_rows / len(counts) / n) for lang, n in counts.items()}
     rows = (usable.sampleBy("lang", share, seed=1).filter(r"text rlike '\\p{L}'").select("lang", "text")
-            .repartition(1).mapInPandas(_trainer(clusters), "lang string, floor double, vector array<float>")
+            .repartition(1).mapInPandas(_trainer(clusters), "lang string, floors array<double>, vector array<float>")
             .collect()) if counts else []
     found = [r for r in rows if r["lang"] is not None]
     return LanguageModel(
         np.array(next((r["vector"] for r in rows if r["lang"] is None), [0] * (1 << BITS)), np.float32),
         [r["lang"] for r in found],
         np.array([r["vector"] for r in found], np.float32).reshape(-1, 1 << BITS),
-        np.array([r["floor"] for r in found], np.float32))
+        np.array([r["floors"] for r in found], np.float32).reshape(-1, len(LENGTHS)))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
@@ -113,8 +130,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
     """Predict each whole text's language from its text alone.
 
     Returns per row ``doc_id``, ``lang_pred``, ``score`` (cosine to the nearest
-    centroid, 0 to 1) and ``rejected`` (farther from every centroid than any
-    training text by a wide margin). Null texts and texts without a letter get
+    centroid, 0 to 1) and ``rejected`` (farther from every centroid than nearly
+    all known texts of its length, by a wide margin). Null texts and texts without a letter get
     ``und``, 0 and true, as does every text if the model saw no languages.
     """
     ship_package(docs.sparkSession)

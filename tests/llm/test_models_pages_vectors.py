@@ -37,6 +37,25 @@ def test_language(spark):
     assert identify_language(documents(spark, rows).limit(0), model).count() == 0
 
 
+def test_unseen_languages_are_rejected_despite_odd_training_texts(spark):
+    # Made-up training texts; six per language are not in it.
+    rng = random.Random(7)
+    english = ("the of and to in that it was for on are with they this have from one had word but not what all were when "
+               "your can said there use each which she how their will other about out many then them these some her would").split()
+    german = ("der die und das nicht ist von sich mit dem dass er es ein auf so eine auch als an nach wie im für man aber "
+              "aus durch wenn nur war noch werden bei hat wir was wird sein einen welche sind oder zur um haben einer").split()
+    train = [(lang, " ".join(rng.choices(known, k=60))) for lang, known in (("en", english), ("de", german)) for _ in range(100)]
+    train += [(lang, f"{2 * sign} {3 * sign} {4 * sign}") for lang in ("en", "de") for sign in "qxzjvy"]
+    model = fit_languages(spark.createDataFrame(train, "lang string, text string"))
+    unseen = ["Hallitus päätti eilen, että uudet toimenpiteet otetaan käyttöön vasta ensi vuonna, koska monet kunnat eivät ole valmiita.",
+              "Hükümet dün yeni önlemlerin ancak gelecek yıl uygulanmasına karar verdi, çünkü birçok belediye henüz hazır değil.",
+              "De regering heeft gisteren besloten dat de nieuwe maatregelen pas volgend jaar worden ingevoerd, omdat veel gemeenten nog niet klaar zijn."]
+    known = ["they said that it was not for her", "what is this", "aber das ist nicht für die", "wir sind noch"]
+    got = by_id(identify_language(documents(spark, list(enumerate(unseen + known))), model), "rejected", "lang_pred")
+    assert [got[i][0] for i in range(7)] == [True] * 3 + [False] * 4
+    assert [got[i][1] for i in range(3, 7)] == ["en", "en", "de", "de"]
+
+
 def test_quality(spark):
     rng = random.Random(2)
 
