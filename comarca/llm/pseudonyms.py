@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "phone": r"(?<![0-9+])\+[0-9]{1,3}[ -]?\(?[0-9]{3}\)?[ -]?[0-9]{3}[ -]?[0-9]{4}(?![0-9])",
+    "national_phone": r"(?<![0-9+]|[0-9][ .-])(?:1[ .-])?(?:\([0-9]{3}\)[ -]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9]|[ .-][0-9])",
     "social": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "date": r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])",
-    "card": r"(?<![0-9])(?:[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{13,19})(?![0-9])",
+    "other_date": r"(?<![0-9]|[0-9][/.-])(?:[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}|[0-9]{4}\.[0-9]{1,2}\.[0-9]{1,2}|"
+                  r"[0-9]{1,2}(?:/[0-9]{1,2}/|\.[0-9]{1,2}\.|-[0-9]{1,2}-)[0-9]{4})(?![0-9]|[/.-][0-9])",
+    "card": r"(?<![0-9])(?:[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}|[0-9]{13,19})(?![0-9])",
     "address": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])",
     "access_key": r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])",
-    "token": r"(?<![A-Za-z0-9])[0-9a-f]{40}(?![A-Za-z0-9])",
+    "token": r"(?<![A-Za-z0-9])[0-9A-Fa-f]{40}(?![A-Za-z0-9])",
 }
 ROUNDS = 8
 # The calendar repeats after 146,097 days, which are 189 times 773.
@@ -56,6 +59,24 @@ def _card(digits: str) -> str:
     return f"transform(array({body}), p -> concat(p, (10 - {_check_sum('p', 0)} % 10) % 10))[0]"
 
 
+def _other_date() -> str:
+    """SQL for a date in another order than year-month-day, or with other signs between.
+
+    Of two leading numbers the first is the day, unless only the second can be.
+    """
+    parts = "split(value, '[/.-]')"
+    order = (f"case when length({parts}[0]) = 4 then array('yyyy', 'MM', 'dd') "
+             f"when int({parts}[1]) > 12 then array('MM', 'dd', 'yyyy') else array('dd', 'MM', 'yyyy') end")
+    part = f"lpad({parts}[int(array_position(x, '{{}}')) - 1], 2, '0')"
+    iso = f"concat_ws('-', {parts}[int(array_position(x, 'yyyy')) - 1], {part.format('MM')}, {part.format('dd')})"
+    day = f"datediff(try_to_date({iso}), date'{CALENDAR_START}')"
+    shape = "array_join(x, regexp_extract(value, '[/.-]', 0))"
+    # A value with a single digit is written without leading zeros.
+    shape = f"if(length(value) = 10, {shape}, replace(replace({shape}, 'MM', 'M'), 'dd', 'd'))"
+    return (f"transform(array({order}), x -> if(coalesce({day} between 0 and {CALENDAR[0] * CALENDAR[1] - 1}, false), "
+            f"date_format(date_add(date'{CALENDAR_START}', int({_permuted(day, *CALENDAR, 'date')})), {shape}), value))[0]")
+
+
 def pseudonym_sql() -> str:
     """SQL for the pseudonym of ``value`` under ``secret``; invalid numbers and dates stay."""
     digits = "regexp_replace(value, '[^0-9]', '')"
@@ -70,7 +91,11 @@ def pseudonym_sql() -> str:
         when value like '%@%' then concat('user.', substring({hashed}, 1, 12), '@mail.invalid')
         when value like '+%' then {_refilled(f"lpad(string({phone}), 10, '0')")}
         when value rlike '^AKIA' then concat('AKIA', upper(substring({hashed}, 1, 16)))
-        when length(value) = 40 then substring({hashed}, 1, 40)
+        when value rlike '^[0-9A-Fa-f]{{40}}$' then
+            if(value = upper(value) and value != lower(value), upper(substring({hashed}, 1, 40)), substring({hashed}, 1, 40))
+        when value rlike '^(1[ .-])?([(][0-9]{{3}}[)][ -]?|[0-9]{{3}}[ .-])[0-9]{{3}}[ .-][0-9]{{4}}$' then
+            {_refilled(f"lpad(string({phone}), 10, '0')")}
+        when value rlike '^([0-9]{{1,2}}[/.-][0-9]{{1,2}}[/.-][0-9]{{4}}|[0-9]{{4}}[/.][0-9]{{1,2}}[/.][0-9]{{1,2}})$' then {_other_date()}
         when value rlike '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' then
             if(try_to_date(value) is not null and {day.replace('to_date', 'try_to_date')} between 0 and {days - 1},
                string(date_add(date'{CALENDAR_START}', int({_permuted(day.replace('to_date', 'try_to_date'), *CALENDAR, 'date')}))), value)
@@ -89,7 +114,9 @@ def pseudonymise(docs: DataFrame, secret: str, id_col: str = "doc_id", text_col:
     network addresses and existing dates are permuted within their format by a
     Feistel network keyed with ``secret``: different values keep different
     pseudonyms, equal values get equal ones in every document, and a card
-    number's check digit is right again. E-mail addresses, access keys and
+    number's check digit is right again. Only dates written in different
+    orders may share a pseudonym, as 12/25/2020 and 7/8/2020 do not tell theirs.
+    E-mail addresses, access keys and
     tokens, which are not numbers, get a keyed hash.
 
     Returns per row ``doc_id``, ``text`` and ``n_replaced``. Null texts stay
