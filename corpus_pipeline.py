@@ -49,17 +49,23 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    kept = near_duplicates(docs).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, docs.doc_id.eqNullSafe(kept.doc_id), "left_semi").dropDuplicates(["doc_id", "text"])
+    """Keep the document with the smallest id of each near-duplicate group; null ids come last."""
+    groups = (near_duplicates(_keyed(docs).select("row_key", "doc.text"), id_col="row_key")
+              .selectExpr("doc_id as row_key", "component_id").distinct())
+    ids = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key")).distinct()
+    kept = (groups.join(ids, "row_key").groupBy("component_id")
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first"))
+            .select("first.row_key"))
+    return _keyed(docs).join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("doc.*")
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark."""
-    found = decontaminate(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
+    found = decontaminate(_keyed(docs).select("row_key", "doc.text"), spark.read.parquet(table_path(sf_dir, "benchmark")),
+                          id_col="row_key")
     leaked = Staging(spark, "leaked").save(
-        found.filter(f"n_hit > {CONTAMINATED_SHARE} * n_words").select("doc_id").distinct())
-    return docs.join(broadcast_if_small(leaked), "doc_id", "left_anti")
+        found.filter(f"n_hit > {CONTAMINATED_SHARE} * n_words").selectExpr("doc_id as row_key").distinct())
+    return _keyed(docs).join(broadcast_if_small(leaked), "row_key", "left_anti").select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
