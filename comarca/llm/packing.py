@@ -143,9 +143,9 @@ def _cut_points(ids: np.ndarray, ends: np.ndarray, tokenizer: CachedTokenizer) -
     return at.tolist(), cost[at].tolist()
 
 
-def _last_lengths(count: int, width: int) -> list[int]:
-    """Split what is left at a task's end into powers of two, which need no padding."""
-    return [width] * (count // width) + [1 << b for b in range(width.bit_length(), -1, -1) if (count % width) >> b & 1]
+def _last_lengths(count: int) -> list[int]:
+    """Split a task's last sequence into powers of two, which need no padding."""
+    return [1 << b for b in range(count.bit_length(), -1, -1) if count >> b & 1]
 
 
 def _packer(tokenizer_path: str, width: int, end_id: int):
@@ -175,6 +175,10 @@ def _packer(tokenizer_path: str, width: int, end_id: int):
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * len(names))], names=names)
 
+        def chosen(stream: np.ndarray) -> list[int]:
+            points, costs = _cut_points(stream, np.cumsum([len(h[3]) for h in held]), tokenizer)
+            return np.diff([0, *choose_cuts(points, costs, width)]).tolist()
+
         for batch in batches:
             keys, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for first in range(0, len(keys), 500):
@@ -182,11 +186,11 @@ def _packer(tokenizer_path: str, width: int, end_id: int):
                     held.append((key, 0, len(ids) + 1, np.append(ids, np.array([end_id], "<u4"))))
                 stream = np.concatenate([h[3] for h in held])
                 if len(stream) > 8 * width:
-                    points, costs = _cut_points(stream, np.cumsum([len(h[3]) for h in held]), tokenizer)
-                    cuts = [0, *choose_cuts(points, costs, width)]
                     # The last sequences stay open: later documents may fill them better.
-                    yield write(np.diff(cuts).tolist()[:-2])
-        yield write(_last_lengths(sum(len(h[3]) for h in held), width))
+                    yield write(chosen(stream)[:-2])
+        if held:
+            *lengths, last = chosen(np.concatenate([h[3] for h in held]))
+            yield write(lengths + _last_lengths(last))
     return pack
 
 
@@ -196,8 +200,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
 
     A document is its text's token ids followed by ``end_id``; a null or empty
     text is that id alone. Sequences are cut where padding to ``width`` plus a
-    cost for splitting documents and sentences is least. What is left at the end
-    of a task is stored in lengths that are powers of two, which need no padding.
+    cost for splitting documents and sentences is least. The last sequence of a
+    task is stored in lengths that are powers of two, which need no padding.
 
     Returns one row per piece of a document in a sequence: ``doc_id``, ``start``
     and ``length`` in the document's tokens, ``ids_crc32`` of the piece's ids as
