@@ -15,6 +15,7 @@ from comarca.llm.lines import drop_repeated_lines
 from comarca.llm.packing import pack_documents
 from comarca.llm.pseudonyms import pseudonymise
 from comarca.llm.quality import fit_quality, score_quality
+from comarca.llm.routing import nearest_vectors
 from comarca.llm.staging import Staging
 from comarca.llm.url_filter import filter_urls
 from comarca.llm.vectors import near_vectors
@@ -92,3 +93,9 @@ def pseudonymised_documents(spark: SparkSession, tables_dir: str, secret: str =
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents, with one of each group of equal or near-equal lines kept."""
     return drop_repeated_lines(_table(spark, tables_dir, "documents")).drop("row_key")
+
+
+def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors nearest to every fiftieth one, out of all vectors."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
