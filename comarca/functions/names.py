@@ -1,4 +1,4 @@
-"""File names of the workbooks and briefs a region produces."""
+"""File names of the workbooks and briefs a region produces, and text for their XML."""
 
 from __future__ import annotations
 
@@ -31,3 +31,9 @@ def file_stem(path: Column, extension: str = ".xlsx") -> Column:
     """File name without folders and without ``extension``, unencoded; null otherwise."""
     pattern = r"([^/\\]*)" + re.escape(extension) + "$"
     return F.when(path.endswith(extension), F.regexp_extract(path, pattern, 1))
+
+
+def xml_escape(c: Column) -> Column:
+    """Escape text for an XML text node (``&`` first, then ``<`` and ``>``)."""
+    return F.replace(F.replace(F.replace(c, F.lit("&"), F.lit("&amp;")),
+                               F.lit("<"), F.lit("&lt;")), F.lit(">"), F.lit("&gt;"))

@@ -66,6 +66,11 @@ def region_label(c: Column) -> Column:
             .otherwise(F.concat(F.lit("Región de "), c)))
 
 
+def fold_case_and_accents(c: Column) -> Column:
+    """Trimmed text without case and accents, however these are written; all else stays."""
+    return F.lower(F.trim(F.translate(F.regexp_replace(c, r"\p{M}+", ""), _ACCENTED, _PLAIN)))
+
+
 def fold_text(c: Column) -> Column:
     """Normal form for lenient matching.
 

@@ -303,7 +303,8 @@ def time_to_first_contact(episodes: DataFrame, contacts: DataFrame, territories:
     """
     admitted = (episodes.filter(admitted_condition(period))
                 .select("episode_id", "service", "admitted_on", "commune_id").distinct())
-    contact_days = (contacts.filter(F.col("episode_id").isNotNull())
+    start = F.lit(period[0]).cast("date")
+    contact_days = (contacts.filter(F.col("episode_id").isNotNull() & (F.col("contact_on") >= start))
                     .select("episode_id", "service", "contact_on").distinct())
     after = F.when(F.col("contact_on") >= F.col("admitted_on"), F.col("contact_on"))
     firsts = (admitted.join(contact_days, ["episode_id", "service"], "left")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comarca.functions.dates import spanish_month
-from comarca.functions.names import DEFAULT_DOCUMENT_PREFIX, document_name
+from comarca.functions.names import DEFAULT_DOCUMENT_PREFIX, document_name, xml_escape
 from comarca.functions.regions import region_label
 from comarca.operators.centres import DEFAULT_TEAM, MAX_CENTRES, centre_count_gate
 from comarca.operators.regions import validate_regions
@@ -187,7 +187,12 @@ def _as_text(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit(""))
 
 
-def _compile(nodes: list, scope: dict[str, tuple[Column, dict[str, str]]]) -> Column:
+def _as_xml(c: Column) -> Column:
+    return xml_escape(_as_text(c))
+
+
+def _compile(nodes: list, scope: dict[str, tuple[Column, dict[str, str]]], show=_as_text) -> Column:
+    """One Column for a parsed text; ``show`` turns the value of a field into text."""
     parts: list[Column] = []
     for n in nodes:
         if isinstance(n, Text):
@@ -198,24 +203,24 @@ def _compile(nodes: list, scope: dict[str, tuple[Column, dict[str, str]]]) -> Co
                 if var not in scope or attr not in scope[var][1]:
                     raise TemplateError(f"unknown field {n.name!r}")
                 element, attrs = scope[var]
-                parts.append(_as_text(element.getField(attrs[attr])))
+                parts.append(show(element.getField(attrs[attr])))
             else:
                 if n.name not in TOP_FIELDS:
                     raise TemplateError(f"unknown field {n.name!r}")
-                parts.append(_as_text(F.col(TOP_FIELDS[n.name])))
+                parts.append(show(F.col(TOP_FIELDS[n.name])))
         elif isinstance(n, Loop):
             if n.source not in LIST_FIELDS:
                 raise TemplateError(f"unknown list {n.source!r}")
             column, attrs = LIST_FIELDS[n.source]
             rendered = F.transform(F.coalesce(F.col(column), F.array()),
-                                   _element_renderer(n.body, scope, n.var, attrs))
+                                   _element_renderer(n.body, scope, n.var, attrs, show))
             parts.append(F.array_join(rendered, ""))
     return F.concat(*parts) if parts else F.lit("")
 
 
-def _element_renderer(body: list, scope: dict, var: str, attrs: dict[str, str]):
+def _element_renderer(body: list, scope: dict, var: str, attrs: dict[str, str], show):
     def render(element: Column) -> Column:
-        return _compile(body, {**scope, var: (element, attrs)})
+        return _compile(body, {**scope, var: (element, attrs)}, show)
     return render
 
 
@@ -229,6 +234,71 @@ def compile_template(docx: bytes) -> Column:
     return F.concat_ws("\n", *[_compile(p, {}) for p in paragraphs])
 
 
+# Within the XML of a document: a paragraph, and the texts of its runs.
+_PARAGRAPH = re.compile(r"<w:p[ >].*?</w:p>", re.DOTALL)
+_TEXT = re.compile(r"<w:t(?: [^>]*)?>([^<]*)</w:t>")
+_KEPT_TEXT = '<w:t xml:space="preserve">'
+
+
+def _run_start(xml: str, at: int) -> str:
+    """The start of a run formatted like the one around position ``at``."""
+    run = re.split("<w:r[ >]", xml[:at])[-1]
+    look = re.search("<w:rPr>.*?</w:rPr>", run, re.DOTALL)
+    return f"<w:r>{look.group() if look else ''}{_KEPT_TEXT}"
+
+
+def _paragraph_nodes(xml: str) -> list:
+    """A paragraph's XML as Text, Field and Loop nodes, with the formatting of its runs.
+
+    A tag that is split over several runs is moved into the first of them. Each
+    turn of a loop begins with a run like that of its ``for`` tag, and the text
+    after a loop continues in one like that of its ``endfor`` tag.
+    """
+    texts = list(_TEXT.finditer(xml))
+    joined = "".join(t.group(1) for t in texts)
+    parse_paragraph(joined)  # complains about tags that cannot be filled
+    if "{{" not in joined and "{%" not in joined:
+        return [Text(xml)]
+    root: list = []
+    stack, done, start = [root], 0, 0
+    tokens = list(_TOKEN.finditer(joined))
+    for text in texts:
+        end = start + len(text.group(1))
+        stack[-1].append(Text(xml[done:text.start()] + _KEPT_TEXT))
+        at = start
+        for token in tokens:
+            if token.end() <= at or token.start() >= end:
+                continue
+            if token.start() >= start:
+                stack[-1].append(Text(joined[at:token.start()]))
+                again = Text("</w:t></w:r>" + _run_start(xml, text.start()))
+                if token.group("field"):
+                    stack[-1].append(Field(token.group("field")))
+                elif token.group("var"):
+                    loop = Loop(token.group("var"), token.group("source"), [again])
+                    stack[-1].append(loop)
+                    stack.append(loop.body)
+                else:
+                    stack.pop()
+                    stack[-1].append(again)
+            at = min(token.end(), end)
+        stack[-1].append(Text(joined[at:end] + "</w:t>"))
+        done, start = text.end(), end
+    root.append(Text(xml[done:]))
+    return root
+
+
+def compile_document(docx: bytes) -> Column:
+    """One Column that renders the XML of a whole document as its template formats it."""
+    with zipfile.ZipFile(io.BytesIO(docx)) as zf:
+        xml = zf.read("word/document.xml").decode("utf-8")
+    nodes, done = [], 0
+    for paragraph in _PARAGRAPH.finditer(xml):
+        nodes += [Text(xml[done:paragraph.start()]), *_paragraph_nodes(paragraph.group())]
+        done = paragraph.end()
+    return _compile([*nodes, Text(xml[done:])], {}, _as_xml)
+
+
 def latest_template(templates: DataFrame, name: str = DEFAULT_TEMPLATE) -> bytes:
     """Content of the highest version of a named template (a single small row)."""
     row = (templates.filter(F.col("template_name") == name)
@@ -238,9 +308,33 @@ def latest_template(templates: DataFrame, name: str = DEFAULT_TEMPLATE) -> bytes
     return bytes(row["content"])
 
 
-def render_briefs(context: DataFrame, template: bytes,
-                  prefix: str = DEFAULT_DOCUMENT_PREFIX) -> DataFrame:
-    """``region, file_name, body`` for every context row."""
-    body = compile_template(template)
-    return context.select("region", document_name(F.col("region"), prefix).alias("file_name"),
-                          body.alias("body"))
+def render_briefs(context: DataFrame, template: bytes, prefix: str = DEFAULT_DOCUMENT_PREFIX,
+                  formatted: bool = False) -> DataFrame:
+    """``region, file_name, body`` for every context row; ``formatted`` adds the document's ``xml``."""
+    rendered = [compile_template(template).alias("body")]
+    if formatted:
+        rendered.append(compile_document(template).alias("xml"))
+    return context.select("region", document_name(F.col("region"), prefix).alias("file_name"), *rendered)
+
+
+def region_outcomes(centres: DataFrame, sheet_status: DataFrame, sheet: DataFrame,
+                    max_centres: int | None = MAX_CENTRES) -> DataFrame:
+    """Whether each region name gets a brief, and the figures and file name if so.
+
+    ``status`` is the first that applies of ``no_centres``, ``too_many_centres``,
+    ``no_sheet``, ``bad_sheet`` and ``ok``. ``sheet_status`` comes from
+    ``operators.sheets.workbook_file_status``, ``sheet`` is the typed Totales table.
+    """
+    sheets_of = sheet_status.filter(F.col("region").isNotNull()).groupBy("region").agg(
+        F.bool_or(F.col("status").isin("ok", "bad_cell")).alias("has_sheet"),
+        F.bool_or(F.col("status") == "bad_cell").alias("bad_sheet"))
+    gate = centre_count_gate(centres, max_centres).withColumnRenamed("status", "gate")
+    status = (F.when(F.col("gate") != "ok", F.col("gate"))
+              .when(~F.coalesce(F.col("has_sheet"), F.lit(False)), F.lit("no_sheet"))
+              .when(F.col("bad_sheet"), F.lit("bad_sheet"))
+              .otherwise(F.lit("ok")))
+    ok = F.col("status") == "ok"
+    return (gate.join(sheets_of, "region", "left").join(last_row_totals(sheet).drop("label"), "region", "left")
+            .withColumn("status", status)
+            .select("region", "n_centres", "status", F.when(ok, document_name(F.col("region"))).alias("file_name"),
+                    *[F.when(ok, F.col(c)).alias(c) for c in ("admitted", "served", "attentions")]))

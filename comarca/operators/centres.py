@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from comarca.functions.regions import fold_text, is_region_name, regions_frame
+from comarca.functions.regions import fold_case_and_accents, is_region_name, regions_frame
 
 # Default team every centre gets in a brief; these are defaults, not head counts.
 DEFAULT_TEAM = {"coordinators": 1, "psychologists": 1, "social_workers": 1, "lawyers": 1}
@@ -71,9 +71,9 @@ def _duplicate_source(centres: DataFrame) -> DataFrame:
 
 def _suggestion(centres: DataFrame) -> DataFrame:
     spark = centres.sparkSession
-    names = regions_frame(spark).select(fold_text(F.col("region")).alias("_normal"),
+    names = regions_frame(spark).select(fold_case_and_accents(F.col("region")).alias("_normal"),
                                         F.col("region").alias("suggestion"))
-    return (centres.withColumn("_normal", fold_text(F.col("region")))
+    return (centres.withColumn("_normal", fold_case_and_accents(F.col("region")))
             .join(F.broadcast(names), "_normal", "left").drop("_normal"))
 
 

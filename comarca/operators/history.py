@@ -2,11 +2,12 @@
 
 A stored table is a Parquet dataset partitioned by ``version``.  A merge reads
 the current version, combines it with the batch and writes the result into the
-next ``version=<n>`` folder.  Readers pass over a version without the
-``_SUCCESS`` file that ends a write, and a retry overwrites that one folder, so a
-merge stopped at any point loses and doubles nothing.  The merge keeps, per key, the row with the greatest load time (``max_by``, a
-partial aggregate), so repeating a batch, splitting it into slices, or resuming
-after a stop all give the same table.
+next ``version=<n>`` folder.  A mark of its own ends each write, since clusters
+may be set to leave no ``_SUCCESS`` file.  Readers pass over a version without
+either, and a retry overwrites that one folder, so a merge stopped at any point
+loses and doubles nothing.  The merge keeps, per key, the row with the greatest
+load time (``max_by``, a partial aggregate), so repeating a batch, splitting it
+into slices, or resuming after a stop all give the same table.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from comarca.operators.indicators import (
 
 EPISODE_KEY = ("episode_id",)
 CONTACT_KEY = ("service", "contact_id", "episode_id", "professional_id")
+# Files that end the write of a version: the table's own, and the one Spark leaves by default.
+END_MARKS = ("_VERSION_SUCCESS", "_SUCCESS")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
@@ -50,11 +53,18 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def _finished(self) -> list[int]:
-        """Versions whose write ended: Spark leaves ``_SUCCESS`` only then."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/version=*/_SUCCESS")
+    def _found(self, pattern: str) -> set[int]:
+        """Versions that hold a file or folder matching ``pattern``."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/version=*/{pattern}")
         files = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
-        return [int(f.getPath().getParent().getName().partition("=")[2]) for f in files or ()]
+        return {int(f.getPath().getParent().getName().partition("=")[2]) for f in files or ()}
+
+    def _finished(self) -> set[int]:
+        return set().union(*[self._found(mark) for mark in END_MARKS])
+
+    def has_unmarked_rows(self) -> bool:
+        """Is there a version with files that no stopped write explains, although none has an end mark?"""
+        return not self._finished() and bool(self._found("part-*") - self._found("_temporary"))
 
     def current_version(self, before: int | None = None) -> int | None:
         """Highest finished version, or the highest below ``before``."""
@@ -68,7 +78,10 @@ class VersionedTable:
 
     def write_version(self, df: DataFrame, version: int) -> DataFrame:
         """Write ``df`` as version ``version`` (replacing a failed or repeated attempt)."""
-        df.write.mode("overwrite").parquet(f"{self.root}/version={version}")
+        folder = f"{self.root}/version={version}"
+        df.write.mode("overwrite").parquet(folder)
+        mark = self.spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{END_MARKS[0]}")
+        mark.getFileSystem(self.spark._jsc.hadoopConfiguration()).create(mark).close()
         return self.read()
 
 
@@ -102,7 +115,12 @@ def merge_rows(current: DataFrame, batch: DataFrame, keys: Sequence[str], order_
 
 def merge_latest(table: VersionedTable, batch: DataFrame, keys: Sequence[str],
                  order_col: str) -> DataFrame:
-    """Merge ``batch`` into ``table`` keeping the latest row per key; returns the new table."""
+    """Merge ``batch`` into ``table`` keeping the latest row per key; returns the new table.
+
+    Refuses to start a new table where rows are stored that carry no end mark.
+    """
+    if table.has_unmarked_rows():
+        raise ValueError(f"{table.root} holds versions without an end mark; add the file {END_MARKS[0]} to the complete ones")
     current = table.read()
     merged = (latest_per_key(batch, keys, order_col) if current is None
               else merge_rows(current, batch, keys, order_col))

@@ -79,7 +79,7 @@ def known_service() -> Column:
     return F.col("service").isin(*SERVICES)
 
 
-def episode_facts(episodes: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def episode_facts(episodes: DataFrame, period: Period = DEFAULT_PERIOD, keep: Sequence[str] = ()) -> DataFrame:
     """People facts from one scan of episodes: an admitted row implies a served row."""
     flags = F.array_compact(F.array(
         F.when(admitted_condition(period), F.lit("admitted")),
@@ -87,22 +87,22 @@ def episode_facts(episodes: DataFrame, period: Period = DEFAULT_PERIOD) -> DataF
     return (episodes
             .filter(known_service() & served_condition(period))
             .select("commune_id", "service", F.explode(flags).alias("indicator"),
-                    F.lit(PEOPLE_TAG).alias("tag"), F.col("person_id").alias("unit")))
+                    F.lit(PEOPLE_TAG).alias("tag"), F.col("person_id").alias("unit"), *keep))
 
 
-def contact_facts(contacts: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def contact_facts(contacts: DataFrame, period: Period = DEFAULT_PERIOD, keep: Sequence[str] = ()) -> DataFrame:
     """Attention facts: one row per contact row in the period, unit by service."""
     return (contacts
             .filter(known_service() & contact_in_period(period))
             .select("commune_id", "service", F.lit("attentions").alias("indicator"),
-                    F.col("service").alias("tag"), attention_unit().alias("unit"))
+                    F.col("service").alias("tag"), attention_unit().alias("unit"), *keep)
             .filter(F.col("unit").isNotNull()))
 
 
-def indicator_facts(episodes: DataFrame, contacts: DataFrame,
-                    period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """``commune_id, service, indicator, tag, unit`` for all three indicators."""
-    return episode_facts(episodes, period).unionByName(contact_facts(contacts, period))
+def indicator_facts(episodes: DataFrame, contacts: DataFrame, period: Period = DEFAULT_PERIOD,
+                    keep: Sequence[str] = ()) -> DataFrame:
+    """``commune_id, service, indicator, tag, unit`` for all three indicators, and the columns ``keep``."""
+    return episode_facts(episodes, period, keep).unionByName(contact_facts(contacts, period, keep))
 
 
 def count_units() -> Column:
@@ -296,3 +296,40 @@ def totals_table(episodes: DataFrame, contacts: DataFrame, territories: DataFram
     rows = territory_sheets(episodes, contacts, territories, period,
                             levels=("region",), sheets=(TOTAL_SHEET,))
     return rows.select(F.col("territory").alias("region"), "row_idx", "commune", *INDICATORS)
+
+
+def workbook_revisions(episodes: DataFrame, contacts: DataFrame, territories: DataFrame,
+                       period: Period = DEFAULT_PERIOD, published_at: str = "2024-01-05 00:00:00") -> DataFrame:
+    """Which territorial workbooks, published with the rows loaded before ``published_at``, are outdated.
+
+    Returns per level and territory the number of figures that differ over all
+    sheets, and the total row of the sheet over all services before and now.
+    Both states come from one pass: a unit counts as published if any of its rows
+    in a place was loaded in time.
+    """
+    moment = F.lit(published_at).cast("timestamp")
+    facts = indicator_facts(episodes.withColumn("published", F.col("loaded_at") < moment),
+                            contacts.withColumn("published", F.col("recorded_at") < moment), period, ["published"])
+    units = (facts.groupBy("commune_id", "service", "indicator", "tag", "unit").agg(F.bool_or("published").alias("published")))
+    rows = F.array(F.struct(F.lit("commune_row").alias("level"), F.col("commune_id").cast("string").alias("territory")),
+                   *[F.struct(F.lit(lvl).alias("level"), F.col(lvl).alias("territory")) for lvl in LEVELS])
+    counted = (attach_territory(units, territories)
+               .select("indicator", "tag", "unit", "published", F.inline(rows),
+                       F.explode(F.array("service", F.lit(TOTAL_SHEET))).alias("sheet"))
+               .groupBy("level", "territory", "sheet", "indicator", "tag", "unit").agg(F.bool_or("published").alias("published"))
+               .groupBy("level", "territory", "sheet", "indicator")
+               .agg(F.count(F.lit(1)).alias("current"), F.count_if("published").alias("published")))
+    figures = [F.coalesce(F.sum(F.when((F.col("sheet") == TOTAL_SHEET) & (F.col("indicator") == i), F.col(state))), F.lit(0))
+               .alias(f"{state}_{i}") for i in INDICATORS for state in ("published", "current")]
+    tables = counted.groupBy("level", "territory").agg(
+        F.count_if(F.col("current") != F.col("published")).alias("changed"), *figures)
+    # A workbook shows the rows of its communes and its total. That of unknown places has one row, equal to its total.
+    members = territories.select(F.col("commune_id").cast("string").alias("commune_id"), F.inline(level_entries(LEVELS)))
+    communes = tables.filter("level = 'commune_row'").select(F.col("territory").alias("commune_id"), "changed")
+    below = members.join(communes, "commune_id").groupBy("level", "territory").agg(F.sum("changed").alias("below"))
+    below = below.unionByName(tables.filter((F.col("level") != "commune_row") & (F.col("territory") == UNKNOWN_TERRITORY))
+                              .select("level", "territory", F.col("changed").alias("below")))
+    names = [f"{state}_{i}" for i in INDICATORS for state in ("published", "current")]
+    return (territory_grid(territories).join(tables, ["level", "territory"], "left").join(below, ["level", "territory"], "left")
+            .fillna(0, ["changed", "below", *names])
+            .select("level", "territory", (F.col("changed") + F.col("below")).alias("changed_cells"), *names))

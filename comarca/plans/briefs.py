@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comarca.functions.names import DEFAULT_DOCUMENT_PREFIX, document_name
-from comarca.functions.regions import REGION_NAMES, is_region_name
+from comarca.functions.names import DEFAULT_DOCUMENT_PREFIX
+from comarca.functions.regions import REGION_NAMES, is_region_name, regions_frame
 from comarca.operators import briefs, centres, regions, sheets
-from comarca.operators.indicators import DEFAULT_PERIOD, Period, totals_table
+from comarca.operators.indicators import DEFAULT_PERIOD, Period, territory_sheets, totals_table
 from comarca.session import apply_job_conf, job_folder
 from comarca.sinks.documents import write_brief_documents as write_documents
+from comarca.sinks.files import begin_run, finish_run
+from comarca.sinks.workbooks import LEVEL_FOLDERS, write_territory_workbooks
 from comarca.sources import workbooks
 from comarca.sources.tables import read_table
 
@@ -105,10 +107,19 @@ def project_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workbooks.project_indicators(_files(spark, tables_dir))
 
 
-def cast_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _typed_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sheets.cast_indicators(workbooks.scan_territory_workbooks(_files(spark, tables_dir)))
 
 
+def cast_indicators(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed Totales rows; regions rejected for a bad cell are reported in ``<folder>/rejected``."""
+    folder = begin_run(out_dir or job_folder(spark, "cast_indicators"))
+    raw = _stored(workbooks.scan_territory_workbooks(_files(spark, tables_dir)), f"{folder}/raw")
+    sheets.rejected_regions(raw).write.parquet(f"{folder}/rejected")
+    finish_run(folder)
+    return sheets.cast_indicators(raw)
+
+
 def ingest_territory_workbooks(spark: SparkSession, tables_dir: str,
                                out_dir: str | None = None) -> DataFrame:
     """Typed Totales rows of every readable workbook; rejected files go to a quarantine."""
@@ -124,21 +135,21 @@ def ingest_territory_workbooks(spark: SparkSession, tables_dir: str,
 
 
 def last_row_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sheets.last_row_totals(cast_indicators(spark, tables_dir))
+    return sheets.last_row_totals(_typed_sheet(spark, tables_dir))
 
 
 def nest_commune_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sheets.nest_commune_table(cast_indicators(spark, tables_dir))
+    return sheets.nest_commune_table(_typed_sheet(spark, tables_dir))
 
 
 def sheet_total_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sheets.sheet_total_check(cast_indicators(spark, tables_dir))
+    return sheets.sheet_total_check(_typed_sheet(spark, tables_dir))
 
 
 def workbook_reconciliation(spark: SparkSession, tables_dir: str,
                             period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Workbook figures against the same sheet recomputed from the facts."""
-    wb = cast_indicators(spark, tables_dir).filter(is_region_name(F.col("region")))
+    wb = _typed_sheet(spark, tables_dir).filter(is_region_name(F.col("region")))
     last = F.max_by(F.struct("admitted", "served", "attentions"), "row_idx")
     wb = (wb.groupBy("region", "commune").agg(last.alias("w"))
           .select("region", "commune", *[F.col(f"w.{c}").alias(f"wb_{c}")
@@ -166,7 +177,7 @@ def brief_context(spark: SparkSession, tables_dir: str,
                   as_of: str = briefs.DEFAULT_AS_OF) -> DataFrame:
     return briefs.brief_context(_read(spark, tables_dir, "brief_requests"),
                                 _read(spark, tables_dir, "centres"),
-                                cast_indicators(spark, tables_dir), as_of)
+                                _typed_sheet(spark, tables_dir), as_of)
 
 
 def render_briefs(spark: SparkSession, tables_dir: str, as_of: str = briefs.DEFAULT_AS_OF,
@@ -177,51 +188,88 @@ def render_briefs(spark: SparkSession, tables_dir: str, as_of: str = briefs.DEFA
 
 def write_brief_documents(spark: SparkSession, tables_dir: str, as_of: str = briefs.DEFAULT_AS_OF,
                           out_dir: str | None = None) -> DataFrame:
-    rendered = render_briefs(spark, tables_dir, as_of)
-    return write_documents(rendered, out_dir or job_folder(spark, "briefs"))
+    """Write the brief of every region of the brief context and return the manifest."""
+    template = briefs.latest_template(_read(spark, tables_dir, "brief_templates"))
+    rendered = briefs.render_briefs(brief_context(spark, tables_dir, as_of), template, formatted=True)
+    folder = begin_run(out_dir or job_folder(spark, "briefs"))
+    manifest = write_documents(rendered, folder, template=template)
+    finish_run(folder)
+    return manifest
 
 
-def request_statuses(requests: DataFrame, centre_rows: DataFrame, files: DataFrame) -> DataFrame:
+def request_statuses(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Per request: region (when valid), status and, for accepted ones, figures and file name."""
-    raw = workbooks.scan_territory_workbooks(files)
-    status_files = sheets.workbook_file_status(workbooks.workbook_sheet_lists(files), raw)
-    region_sheet = status_files.filter(F.col("region").isNotNull()).groupBy("region").agg(
-        F.bool_or(F.col("status").isin("ok", "bad_cell")).alias("has_sheet"),
-        F.bool_or(F.col("status") == "bad_cell").alias("bad_sheet"))
-    gate = centres.centre_count_gate(centre_rows).select("region", F.col("status").alias("gate"))
-    totals = sheets.last_row_totals(sheets.cast_indicators(raw)).drop("label")
-    status = (F.when(~F.col("is_valid"), F.lit("invalid_region"))
-              .when(F.col("gate") != "ok", F.col("gate"))
-              .when(~F.coalesce(F.col("has_sheet"), F.lit(False)), F.lit("no_sheet"))
-              .when(F.col("bad_sheet"), F.lit("bad_sheet"))
-              .otherwise(F.lit("ok")))
-    ok = F.col("status") == "ok"
-    return (regions.validate_regions(requests)
-            .join(gate, "region", "left").join(region_sheet, "region", "left")
-            .join(totals, "region", "left")
-            .withColumn("status", status)
-            .select("request_id", "region", "status",
-                    F.when(ok, document_name(F.col("region"))).alias("file_name"),
-                    *[F.when(ok, F.col(c)).alias(c) for c in ("admitted", "served", "attentions")]))
+    return (regions.validate_regions(requests).join(outcomes, "region", "left")
+            .select("request_id", "region", F.coalesce("status", F.lit("invalid_region")).alias("status"),
+                    "file_name", "admitted", "served", "attentions"))
 
 
 def regional_briefs_job(spark: SparkSession, tables_dir: str, as_of: str = briefs.DEFAULT_AS_OF,
-                        template_name: str = briefs.DEFAULT_TEMPLATE,
-                        out_dir: str | None = None) -> DataFrame:
+                        template_name: str = briefs.DEFAULT_TEMPLATE, out_dir: str | None = None,
+                        max_centres: int | None = centres.MAX_CENTRES) -> DataFrame:
     """Answer every request and write one brief per accepted region, once.
 
     Rejected requests are recorded with their status next to the documents.
+    Regions with more than ``max_centres`` centres are rejected; None takes all.
     """
     requests = _read(spark, tables_dir, "brief_requests")
     centre_rows = _read(spark, tables_dir, "centres")
     files = _files(spark, tables_dir)
-    folder = out_dir or job_folder(spark, "regional_briefs")
+    folder = begin_run(out_dir or job_folder(spark, "regional_briefs"))
     template = briefs.latest_template(_read(spark, tables_dir, "brief_templates"), template_name)
-    context = briefs.brief_context(requests, centre_rows,
-                                   sheets.cast_indicators(workbooks.scan_territory_workbooks(files)), as_of)
-    write_documents(briefs.render_briefs(context, template), folder)
-    answers = request_statuses(requests, centre_rows, files)
-    answers.write.mode("overwrite").parquet(f"{folder}/_answers")
-    stored = spark.read.parquet(f"{folder}/_answers")
+    raw = _stored(workbooks.scan_territory_workbooks(files), f"{folder}/_raw")
+    sheet = sheets.cast_indicators(raw)
+    status = sheets.workbook_file_status(workbooks.workbook_sheet_lists(files), raw)
+    context = briefs.brief_context(requests, centre_rows, sheet, as_of, max_centres)
+    write_documents(briefs.render_briefs(context, template, formatted=True), folder, template=template)
+    outcomes = briefs.region_outcomes(centre_rows, status, sheet, max_centres)
+    stored = _stored(request_statuses(requests, outcomes), f"{folder}/_answers")
     stored.filter(F.col("status") != "ok").write.mode("overwrite").parquet(f"{folder}/_rejected")
+    finish_run(folder)
     return stored
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def records_to_briefs_job(spark: SparkSession, tables_dir: str, period: Period = DEFAULT_PERIOD,
+                          as_of: str = briefs.DEFAULT_AS_OF, template_name: str = briefs.DEFAULT_TEMPLATE,
+                          max_centres: int | None = None, workbooks_dir: str | None = None,
+                          out_dir: str | None = None) -> DataFrame:
+    """From case records to each region's brief, by way of its workbook.
+
+    Writes the period's regional workbooks and reads the briefs' figures back
+    from them, or from the workbooks in ``workbooks_dir`` where that is given.
+    Each brief lists all centres of its region and the high-profile cases from
+    the workbook's sheet of that service. Returns one row per region name; those
+    without a brief carry the reason in ``status``.
+    """
+    folder = begin_run(out_dir or job_folder(spark, "records_to_briefs"))
+    if workbooks_dir is None:
+        rows = territory_sheets(_read(spark, tables_dir, "episodes"), _read(spark, tables_dir, "contacts"),
+                                _read(spark, tables_dir, "territories"), period, levels=("region",))
+        write_territory_workbooks(_stored(rows, f"{folder}/_rows"), f"{folder}/workbooks")
+        workbooks_dir = f"{folder}/workbooks/{LEVEL_FOLDERS['region']}"
+    files = workbooks.read_workbook_files(spark, workbooks_dir)
+    raw = _stored(workbooks.scan_territory_workbooks(files), f"{folder}/_raw")
+    sheet = sheets.cast_indicators(raw)
+    cases = sheets.last_row_totals(sheets.cast_indicators(workbooks.scan_territory_workbooks(files, "CCP"))).select(
+        "region", F.col("attentions").alias("ccp_cases"))
+    cases = _stored(cases, f"{folder}/_cases")
+    centre_rows = _read(spark, tables_dir, "centres")
+    template = briefs.latest_template(_read(spark, tables_dir, "brief_templates"), template_name)
+    everyone = regions_frame(spark).select(F.col("region_order").alias("request_id"), F.col("region").alias("region_text"))
+    context = (briefs.brief_context(everyone, centre_rows, sheet, as_of, max_centres).drop("ccp_cases")
+               .join(cases, "region", "left"))
+    written = write_documents(briefs.render_briefs(context, template, formatted=True), f"{folder}/briefs",
+                              template=template)
+    status = sheets.workbook_file_status(workbooks.workbook_sheet_lists(files), raw)
+    outcomes = briefs.region_outcomes(centre_rows, status, sheet, max_centres)
+    result = _stored(outcomes.join(cases, "region", "left").join(written.select("region", "text"), "region", "left")
+                     .select("region", "n_centres", "status", "file_name", "admitted", "served", "attentions",
+                             F.when(F.col("status") == "ok", F.col("ccp_cases")).alias("ccp_cases"),
+                             F.col("text").alias("body")), f"{folder}/_result")
+    finish_run(folder)
+    return result

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from comarca.operators import analytics, approx, forecast, graphs
+from comarca.operators import analytics, approx, followup, forecast, graphs
 from comarca.operators.indicators import DEFAULT_PERIOD, Period
 from comarca.session import apply_job_conf
 from comarca.sources.tables import read_table
@@ -127,3 +127,15 @@ def monthly_admissions_forecast(spark: SparkSession, tables_dir: str,
                                 history: tuple[str, str] | None = None) -> DataFrame:
     return forecast.monthly_admissions_forecast(*_read(spark, tables_dir, "episodes", "territories"),
                                                 history=history, horizon=horizon)
+
+
+def episode_closure_curve(spark: SparkSession, tables_dir: str, as_of: str = followup.DEFAULT_AS_OF) -> DataFrame:
+    return followup.episode_closure_curve(*_read(spark, tables_dir, "episodes"), as_of)
+
+
+def support_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return followup.support_spells(*_read(spark, tables_dir, "episodes"))
+
+
+def followup_worklist(spark: SparkSession, tables_dir: str, as_of: str = followup.DEFAULT_AS_OF) -> DataFrame:
+    return followup.followup_worklist(*_read(spark, tables_dir, "episodes", "contacts", "territories"), as_of)

@@ -10,9 +10,9 @@ files arrive, processes each file once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from comarca.operators import briefs, sheets
+from comarca.operators.centres import MAX_CENTRES
 from comarca.operators.history import VersionedTable
 from comarca.operators.joins import broadcast_if_small
 from comarca.schemas import BRIEF_REQUESTS, CONTACTS, EPISODES
@@ -22,12 +22,13 @@ from comarca.streaming import briefs as brief_stream
 from comarca.streaming import streams
 
 
-def contacts_stream_attentions(spark: SparkSession, feed_dir: str, out_dir: str) -> DataFrame:
+def contacts_stream_attentions(spark: SparkSession, feed_dir: str, out_dir: str,
+                               files_per_trigger: int = 1) -> DataFrame:
     """Daily attentions per service and commune, maintained from the contacts feed."""
     apply_job_conf(spark)
     ensure_checkpoint_dir(spark)
     query = streams.start_upsert_query(
-        streams.daily_attentions(streams.read_feed(spark, feed_dir, CONTACTS)),
+        streams.daily_attentions(streams.read_feed(spark, feed_dir, CONTACTS, files_per_trigger)),
         streams.ATTENTION_KEYS, f"{out_dir}/result", f"{out_dir}/checkpoint")
     streams.run_to_end(query)
     return VersionedTable(spark, f"{out_dir}/result").read().select(
@@ -35,12 +36,12 @@ def contacts_stream_attentions(spark: SparkSession, feed_dir: str, out_dir: str)
 
 
 def episodes_stream_admissions(spark: SparkSession, feed_dir: str, territories: DataFrame,
-                               out_dir: str) -> DataFrame:
+                               out_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Monthly admitted people per region and service, maintained from the episodes feed."""
     apply_job_conf(spark)
     ensure_checkpoint_dir(spark)
     query = streams.start_upsert_query(
-        streams.monthly_admissions(streams.read_feed(spark, feed_dir, EPISODES), territories),
+        streams.monthly_admissions(streams.read_feed(spark, feed_dir, EPISODES, files_per_trigger), territories),
         streams.ADMISSION_KEYS, f"{out_dir}/result", f"{out_dir}/checkpoint")
     streams.run_to_end(query)
     return VersionedTable(spark, f"{out_dir}/result").read().select(
@@ -49,21 +50,28 @@ def episodes_stream_admissions(spark: SparkSession, feed_dir: str, territories:
 
 def brief_requests_stream(spark: SparkSession, feed_dir: str, centre_rows: DataFrame,
                           files: DataFrame, templates: DataFrame, out_dir: str,
-                          as_of: str = briefs.DEFAULT_AS_OF) -> DataFrame:
+                          as_of: str = briefs.DEFAULT_AS_OF, max_centres: int | None = MAX_CENTRES,
+                          files_per_trigger: int = 1) -> DataFrame:
     """Answer brief requests from the request feed, writing each accepted region's brief once."""
     apply_job_conf(spark)
     ensure_checkpoint_dir(spark)
     folder = out_dir
     template = briefs.latest_template(templates)
     briefs.compile_template(template)
-    outcomes = broadcast_if_small(brief_stream.region_outcomes(spark, centre_rows, files, folder))
-    typed = sheets.cast_indicators(workbooks.scan_territory_workbooks(files))
-    typed.write.mode("overwrite").parquet(f"{folder}/_sheet")
+    raw = workbooks.scan_territory_workbooks(files)
+    sheets.cast_indicators(raw).write.mode("overwrite").parquet(f"{folder}/_sheet")
     sheet = spark.read.parquet(f"{folder}/_sheet")
-    query = (streams.read_feed(spark, feed_dir, BRIEF_REQUESTS).writeStream
+    status = sheets.workbook_file_status(workbooks.workbook_sheet_lists(files), raw)
+    briefs.region_outcomes(centre_rows, status, sheet, max_centres).write.mode("overwrite").parquet(f"{folder}/_regions")
+    outcomes = broadcast_if_small(spark.read.parquet(f"{folder}/_regions"))
+    query = (streams.read_feed(spark, feed_dir, BRIEF_REQUESTS, files_per_trigger).writeStream
              .option("checkpointLocation", f"{folder}/checkpoint")
-             .foreachBatch(brief_stream.answer_sink(folder, outcomes, centre_rows, sheet, template, as_of))
+             .foreachBatch(brief_stream.answer_sink(folder, outcomes, centre_rows, sheet, template, as_of, max_centres))
              .trigger(availableNow=True).start())
     streams.run_to_end(query)
-    return brief_stream.read_answers(spark, folder).select(
-        F.col("request_id"), "region", "status", "file_name")
+    return brief_stream.read_answers(spark, folder)
+
+
+def brief_requests_stream_documents(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The documents that the request stream with this output folder has written, one row per region."""
+    return brief_stream.read_documents(spark, out_dir)

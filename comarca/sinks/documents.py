@@ -1,14 +1,13 @@
 """Writing rendered briefs as ``.docx`` files from executors.
 
-The document XML is built in Spark (paragraph split, XML escaping, wrapping),
-so the Python task only zips the package, writes it atomically and reads it
-back for the manifest.
+The document's XML is built in Spark, from the template where there is one. The
+Python task puts it into a copy of the template's package, which keeps styles,
+headers and images, writes the file and reads it back for the manifest.
 """
 
 from __future__ import annotations
 
 import io
-import os
 import uuid
 import zipfile
 from collections.abc import Iterator
@@ -19,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from comarca.session import local_path, ship_package
-from comarca.sinks.files import publish_manifest as _publish_manifest
-from comarca.sinks.files import reject_separators, write_atomic
+from comarca.functions.names import xml_escape
+from comarca.session import ship_package
+from comarca.sinks.files import Folder, publish_manifest, reject_separators
 
 WORD_NS = "http://schemas.openxmlformats.org/wordprocessingml/2006/main"
 
@@ -40,6 +39,8 @@ PACKAGE_RELS = (
     'Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/officeDocument" '
     'Target="word/document.xml"/></Relationships>')
 
+DOCUMENT_PART = "word/document.xml"
+
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("region", T.StringType()),
     T.StructField("path", T.StringType()),
@@ -48,12 +49,6 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
-def xml_escape(c: Column) -> Column:
-    """Escape text for an XML text node (``&`` first, then ``<`` and ``>``)."""
-    return F.replace(F.replace(F.replace(c, F.lit("&"), F.lit("&amp;")),
-                               F.lit("<"), F.lit("&lt;")), F.lit(">"), F.lit("&gt;"))
-
-
 def document_xml(body: Column) -> Column:
     """A WordprocessingML body with one paragraph per line of ``body``."""
     paragraphs = F.transform(F.split(F.coalesce(body, F.lit("")), "\n"), lambda p: F.concat(
@@ -65,12 +60,18 @@ def document_xml(body: Column) -> Column:
         F.lit("</w:body></w:document>"))
 
 
-def docx_bytes(xml: str) -> bytes:
+def docx_bytes(xml: str, template: bytes | None = None) -> bytes:
+    """A Word document with ``xml`` as its text, all else as in ``template``."""
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
-        zf.writestr("[Content_Types].xml", CONTENT_TYPES)
-        zf.writestr("_rels/.rels", PACKAGE_RELS)
-        zf.writestr("word/document.xml", xml)
+        if template is None:
+            zf.writestr("[Content_Types].xml", CONTENT_TYPES)
+            zf.writestr("_rels/.rels", PACKAGE_RELS)
+            zf.writestr(DOCUMENT_PART, xml)
+        else:
+            with zipfile.ZipFile(io.BytesIO(template)) as source:
+                for part in source.infolist():
+                    zf.writestr(part.filename, xml if part.filename == DOCUMENT_PART else source.read(part))
     return buf.getvalue()
 
 
@@ -81,29 +82,28 @@ def read_docx_paragraphs(data: bytes) -> list[str]:
             for p in root.iter(f"{{{WORD_NS}}}p")]
 
 
-def _writer(folder: str, run_id: str):
-    root = local_path(folder)
-
+def _writer(folder: str, run_id: str, template: bytes | None):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        target = Folder(folder)
         for batch in batches:
             out = []
             for region, name, xml in zip(batch["region"], batch["file_name"], batch["xml"]):
-                path = os.path.join(root, name)
-                write_atomic(path, docx_bytes(xml), run_id)
-                with open(path, "rb") as fh:
-                    paragraphs = read_docx_paragraphs(fh.read())
-                out.append((region, f"{folder.rstrip('/')}/{name}", len(paragraphs),
-                            "\n".join(paragraphs)))
+                target.write(name, docx_bytes(xml, template), run_id)
+                paragraphs = read_docx_paragraphs(target.read(name))
+                out.append((region, f"{folder.rstrip('/')}/{name}", len(paragraphs), "\n".join(paragraphs)))
             yield pd.DataFrame(out, columns=MANIFEST_SCHEMA.fieldNames())
     return write
 
 
-def write_brief_documents(rendered: DataFrame, folder: str,
-                          manifest_path: str | None = None) -> DataFrame:
+def write_brief_documents(rendered: DataFrame, folder: str, manifest_path: str | None = None,
+                          template: bytes | None = None) -> DataFrame:
     """Write one ``.docx`` per region of ``rendered`` (``region, file_name, body``).
 
-    Eager: the files are written when this returns.  The manifest
-    (``region, path, paragraphs, text``) is decoded from the written files.
+    With a column ``xml``, as ``briefs.render_briefs`` adds it, and the
+    ``template`` it was made from, documents look like the template; otherwise
+    they hold the plain paragraphs of ``body``. Eager: the files are written when
+    this returns. The manifest (``region, path, paragraphs, text``) is decoded
+    from the written files.
     """
     spark = rendered.sparkSession
     ship_package(spark)
@@ -111,6 +111,7 @@ def write_brief_documents(rendered: DataFrame, folder: str,
     names = [r["file_name"] for r in one_per_region.select("file_name").collect()]
     reject_separators(names, "brief file name")
     run_id = uuid.uuid4().hex[:12]
-    staged = one_per_region.select("region", "file_name", document_xml(F.col("body")).alias("xml"))
-    manifest = staged.mapInPandas(_writer(folder, run_id), MANIFEST_SCHEMA)
-    return _publish_manifest(manifest, folder, run_id, manifest_path)
+    xml = F.col("xml") if "xml" in rendered.columns and template is not None else document_xml(F.col("body"))
+    staged = one_per_region.select("region", "file_name", xml.alias("xml"))
+    manifest = staged.mapInPandas(_writer(folder, run_id, template), MANIFEST_SCHEMA)
+    return publish_manifest(manifest, folder, run_id, manifest_path)

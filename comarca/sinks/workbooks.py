@@ -8,7 +8,6 @@ never by the size of the facts.
 from __future__ import annotations
 
 import io
-import os
 import uuid
 import zipfile
 from xml.sax.saxutils import escape
@@ -19,9 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from comarca.operators.indicators import SHEETS
-from comarca.session import local_path, ship_package
-from comarca.sinks.files import publish_manifest as _publish_manifest
-from comarca.sinks.files import reject_separators, write_atomic
+from comarca.session import ship_package
+from comarca.sinks.files import Folder, publish_manifest, reject_separators
 from comarca.sources.xlsx import column_letters
 
 LEVEL_FOLDERS = {
@@ -100,8 +98,6 @@ def xlsx_bytes(sheets: list[tuple[str, list[tuple]]]) -> bytes:
 
 
 def _writer(folder: str, run_id: str, sheet_order: tuple[str, ...]):
-    root = local_path(folder)
-
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
         level, territory = pdf["level"].iloc[0], pdf["territory"].iloc[0]
         sheets = []
@@ -110,7 +106,7 @@ def _writer(folder: str, run_id: str, sheet_order: tuple[str, ...]):
             rows = list(zip(part["commune"], part["admitted"], part["served"], part["attentions"]))
             sheets.append((name, rows))
         relative = f"{LEVEL_FOLDERS[level]}/{territory}.xlsx"
-        write_atomic(os.path.join(root, relative), xlsx_bytes(sheets), run_id)
+        Folder(folder).write(relative, xlsx_bytes(sheets), run_id)
         n_rows = len(sheets[0][1]) if sheets else 0
         return pd.DataFrame([(level, territory, f"{folder.rstrip('/')}/{relative}",
                               [n for n, _ in sheets], n_rows)], columns=MANIFEST_SCHEMA.fieldNames())
@@ -141,4 +137,4 @@ def write_territory_workbooks(sheet_rows: DataFrame, folder: str,
     manifest = (sheet_rows.repartition(writers, "level", "territory")
                 .groupBy("level", "territory")
                 .applyInPandas(_writer(folder, run_id, tuple(sheets)), MANIFEST_SCHEMA))
-    return _publish_manifest(manifest, folder, run_id)
+    return publish_manifest(manifest, folder, run_id)

@@ -10,10 +10,12 @@ that (header matching, pivoting, numbering, casting) is plain Spark.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,6 +65,10 @@ def workbook_paths(files: DataFrame) -> DataFrame:
     return files.filter(F.col("path").endswith(".xlsx"))
 
 
+# Cells as they are decoded: header cells have row -1, and ``shown`` is the cell as text.
+_DECODED = T.StructType([*CELL_SCHEMA.fields, T.StructField("shown", T.StringType())])
+
+
 def _cells_of(sheet: str | int):
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -72,24 +78,23 @@ def _cells_of(sheet: str | int):
                     cells = list(xlsx.iter_cells(bytes(content), sheet))
                 except xlsx.NotAWorkbook:
                     continue
-                if not cells:
-                    continue
-                header_row = min(c.row for c in cells)
-                headers = {c.col: (c.text if c.text is not None else _number_text(c.num))
-                           for c in cells if c.row == header_row}
-                for c in cells:
-                    if c.row == header_row:
-                        continue
-                    out.append((path, c.row - header_row - 1, c.col, headers.get(c.col),
-                                c.text, c.num))
-            yield pd.DataFrame(out, columns=CELL_SCHEMA.fieldNames())
+                header_row = min((c.row for c in cells), default=0)
+                shown = [c.text if c.text is not None else number_text(c.num) for c in cells]
+                headers = {c.col: s for c, s in zip(cells, shown) if c.row == header_row}
+                out += [(path, c.row - header_row - 1, c.col, headers.get(c.col), c.text, c.num, s)
+                        for c, s in zip(cells, shown)]
+            yield pd.DataFrame(out, columns=_DECODED.fieldNames())
     return decode
 
 
-def _number_text(num: float | None) -> str | None:
-    if num is None:
-        return None
-    return str(int(num)) if num.is_integer() and abs(num) < 1e15 else repr(num)
+def number_text(num: float) -> str:
+    """A number in its shortest decimal form, never with an exponent."""
+    return np.format_float_positional(num, trim="-")
+
+
+def _decoded(files: DataFrame, sheet: str | int) -> DataFrame:
+    ship_package(files.sparkSession)
+    return workbook_paths(files).select("path", "content").mapInPandas(_cells_of(sheet), _DECODED)
 
 
 def scan_workbook_sheets(files: DataFrame, sheet: str | int = 0) -> DataFrame:
@@ -99,54 +104,56 @@ def scan_workbook_sheets(files: DataFrame, sheet: str | int = 0) -> DataFrame:
     is the header; ``row_idx`` numbers data rows from 0 by sheet position, so
     empty rows still take a number.  Workbooks lacking the sheet add nothing.
     """
+    return _decoded(files, sheet).filter("row_idx >= 0").drop("shown")
+
+
+def _sheet_lists(sheet: str):
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for path, content in zip(batch["path"], batch["content"]):
+                try:
+                    names = xlsx.sheet_names(bytes(content)) if str(path).endswith(".xlsx") else None
+                    if names is not None and sheet in names:
+                        deque(xlsx.iter_cells(bytes(content), sheet), maxlen=0)  # fails if the sheet is damaged
+                except xlsx.NotAWorkbook:
+                    names = None
+                out += [(path, True, i, n) for i, n in enumerate(names or ())] or [(path, names is not None, None, None)]
+            yield pd.DataFrame(out, columns=SHEET_LIST_SCHEMA.fieldNames())
+    return listed
+
+
+def workbook_sheet_lists(files: DataFrame, sheet: str = TERRITORY_SHEET) -> DataFrame:
+    """``path, is_workbook, sheet_idx, sheet_name`` for every file of the frame.
+
+    A file in which ``sheet`` is damaged counts as no workbook.
+    """
     ship_package(files.sparkSession)
-    return (workbook_paths(files).select("path", "content")
-            .mapInPandas(_cells_of(sheet), CELL_SCHEMA))
-
-
-def _sheet_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        out = []
-        for path, content in zip(batch["path"], batch["content"]):
-            if not str(path).endswith(".xlsx"):
-                out.append((path, False, None, None))
-                continue
-            try:
-                names = xlsx.sheet_names(bytes(content))
-            except xlsx.NotAWorkbook:
-                out.append((path, False, None, None))
-                continue
-            out.extend((path, True, i, n) for i, n in enumerate(names))
-            if not names:
-                out.append((path, True, None, None))
-        yield pd.DataFrame(out, columns=SHEET_LIST_SCHEMA.fieldNames())
-
-
-def workbook_sheet_lists(files: DataFrame) -> DataFrame:
-    """``path, is_workbook, sheet_idx, sheet_name`` for every file of the frame."""
-    ship_package(files.sparkSession)
-    return files.select("path", "content").mapInPandas(_sheet_lists, SHEET_LIST_SCHEMA)
+    return files.select("path", "content").mapInPandas(_sheet_lists(sheet), SHEET_LIST_SCHEMA)
+
 
+def _all_cells(depth: int):
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                name = "/".join(path.split("/")[-depth:])
+                yield pd.DataFrame(
+                    [(name, i, sheet, f"{xlsx.column_letters(c.col)}{c.row}", "text" if c.num is None else "number",
+                      c.text if c.num is None else number_text(c.num))
+                     for i, sheet in enumerate(xlsx.sheet_names(bytes(content)))
+                     for c in xlsx.iter_cells(bytes(content), i)],
+                    columns=["path", "sheet_idx", "sheet", "cell", "cell_type", "value"])
+    return listed
 
-def plain_number(num: Column) -> Column:
-    """A double in its shortest decimal form, never with an exponent."""
-    text = num.cast("string")
-    digits = F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)E", 1), r"\.0$|\.", "")
-    power = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int")
-    whole = F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, "0")
-    rest = F.substring(digits, power + 2, F.length(digits))
-    return (F.when(power.isNull(), text)
-            .otherwise(F.concat(F.when(num < 0, "-").otherwise(""), F.when(
-                power < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits))
-                .otherwise(F.concat(whole, F.when(rest != "", F.concat(F.lit("."), rest)).otherwise(""))))))
 
+def list_cells(files: DataFrame, depth: int = 1) -> DataFrame:
+    """Every non-empty cell of every sheet, with the last ``depth`` parts of the file's path.
 
-def cell_text() -> Column:
-    """A cell as text: strings as stored, numbers in shortest form without ``.0``."""
-    num = F.col("num_value")
-    whole = (num == F.floor(num)) & (F.abs(num) < F.lit(1e15))
-    return F.coalesce(F.col("text_value"),
-                      F.when(whole, num.cast("long").cast("string")).otherwise(plain_number(num)))
+    ``cell`` is the reference, such as ``B2``. Numbers are in plain decimal digits.
+    """
+    ship_package(files.sparkSession)
+    return workbook_paths(files).select("path", "content").mapInPandas(
+        _all_cells(depth), "path string, sheet_idx int, sheet string, cell string, cell_type string, value string")
 
 
 def scan_territory_workbooks(files: DataFrame, sheet: str = TERRITORY_SHEET,
@@ -154,8 +161,8 @@ def scan_territory_workbooks(files: DataFrame, sheet: str = TERRITORY_SHEET,
     """Raw rows of one sheet of every territory workbook, keyed by file stem.
 
     ``region`` is the file name without folders and ``.xlsx``, as stored.  The
-    four territorial columns are found by header text; cells are text as in
-    ``cell_text``.  ``row_idx`` counts non-empty data rows from 0 in sheet
+    four territorial columns are found by header text; cells are text, numbers in
+    shortest decimal form.  ``row_idx`` counts non-empty data rows from 0 in sheet
     order.  When ``names`` is given only those stems are read, and a named stem
     without a file raises ``FileNotFoundError``.
     """
@@ -166,32 +173,29 @@ def scan_territory_workbooks(files: DataFrame, sheet: str = TERRITORY_SHEET,
         missing = sorted(set(names) - found)
         if missing:
             raise FileNotFoundError(f"no workbook for {missing}")
-    cells = scan_workbook_sheets(wb.select("path", "content"), sheet)
-    return territory_rows(cells)
+    return territory_rows(_decoded(wb, sheet))
 
 
 def territory_rows(cells: DataFrame) -> DataFrame:
-    """Pivot a long cell table into ``region, row_idx, commune`` and the indicators."""
-    wanted = cells.filter(F.col("header").isin(*SHEET_HEADERS))
+    """Pivot decoded cells into ``region, row_idx, commune`` and the indicators, as text."""
     # A header that repeats uses its leftmost column.
     first_col = Window.partitionBy("source_file", "header")
-    wanted = (wanted.withColumn("_first", F.min("col_idx").over(first_col))
-              .filter(F.col("col_idx") == F.col("_first")))
-    rows = cells.select("source_file", "row_idx").distinct()
-    values = (wanted.groupBy("source_file", "row_idx")
-              .agg(*[F.max(F.when(F.col("header") == h, cell_text())).alias(c)
-                     for h, c in SHEET_HEADERS.items()]))
+    data = cells.withColumn("_first", F.min("col_idx").over(first_col)).filter("row_idx >= 0")
+    rows = data.groupBy("source_file", "row_idx").agg(*[
+        F.max(F.when((F.col("header") == h) & (F.col("col_idx") == F.col("_first")), F.col("shown"))).alias(c)
+        for h, c in SHEET_HEADERS.items()])
     dense = Window.partitionBy("source_file").orderBy("row_idx")
-    return (rows.join(values, ["source_file", "row_idx"], "left")
-            .select(file_stem(F.col("source_file")).alias("region"),
-                    (F.row_number().over(dense) - 1).cast("long").alias("row_idx"),
-                    *[F.col(c) for c in SHEET_HEADERS.values()]))
+    return rows.select(file_stem(F.col("source_file")).alias("region"),
+                       (F.row_number().over(dense) - 1).cast("long").alias("row_idx"), *SHEET_HEADERS.values())
 
 
 def project_indicators(files: DataFrame, sheet: str = TERRITORY_SHEET) -> DataFrame:
-    """Commune and the three indicator cells, renamed, from files holding all four headers."""
-    cells = scan_workbook_sheets(files, sheet)
-    complete = (cells.filter(F.col("header").isin(*SHEET_HEADERS))
+    """Commune and the three indicator cells, renamed, from files holding all four headers.
+
+    A column counts by its header, whether or not it holds any value.
+    """
+    cells = _decoded(files, sheet)
+    complete = (cells.filter((F.col("row_idx") == -1) & F.col("header").isin(*SHEET_HEADERS))
                 .groupBy("source_file").agg(F.count_distinct("header").alias("n"))
                 .filter(F.col("n") == len(SHEET_HEADERS)).select("source_file"))
     rows = territory_rows(cells.join(complete, "source_file", "left_semi"))

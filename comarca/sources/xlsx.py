@@ -116,7 +116,17 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
 
 
 def iter_cells(content: bytes, sheet: str | int = 0) -> Iterator[Cell]:
-    """Non-empty cells of one sheet, by name or position; nothing if it is absent."""
+    """Non-empty cells of one sheet, by name or position; nothing if it is absent.
+
+    A damaged part, such as a sheet cut short, raises ``NotAWorkbook``.
+    """
+    try:
+        yield from _cells(content, sheet)
+    except (ET.ParseError, KeyError, IndexError, EOFError, zipfile.BadZipFile, zlib.error, NotImplementedError) as exc:
+        raise NotAWorkbook(f"{sheet}: {exc}") from exc
+
+
+def _cells(content: bytes, sheet: str | int) -> Iterator[Cell]:
     zf = open_workbook(content)
     targets = _sheet_targets(zf)
     if isinstance(sheet, int):
@@ -168,6 +178,8 @@ def _decode_cell(elem: ET.Element, strings: list[str]) -> tuple[str | None, floa
     if raw is None or raw == "":
         return None
     if kind == "s":
+        if not raw.isdecimal():
+            raise NotAWorkbook(f"string number {raw!r}")
         text = strings[int(raw)]
         return None if text == "" else (text, None)
     if kind in ("str", "e"):

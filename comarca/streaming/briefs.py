@@ -13,47 +13,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comarca.functions.names import document_name
-from comarca.functions.regions import regions_frame
-from comarca.operators import briefs, centres, regions, sheets
+from comarca.operators import briefs, regions
+from comarca.operators.centres import MAX_CENTRES
 from comarca.sinks.documents import write_brief_documents
-from comarca.sources import workbooks
-
-
-def region_outcomes(spark: SparkSession, centre_rows: DataFrame, files: DataFrame,
-                    folder: str) -> DataFrame:
-    """Status, figures and file name of each region name, stored once as Parquet."""
-    raw = workbooks.scan_territory_workbooks(files)
-    status_files = sheets.workbook_file_status(workbooks.workbook_sheet_lists(files), raw)
-    region_sheet = status_files.filter(F.col("region").isNotNull()).groupBy("region").agg(
-        F.bool_or(F.col("status").isin("ok", "bad_cell")).alias("has_sheet"),
-        F.bool_or(F.col("status") == "bad_cell").alias("bad_sheet"))
-    gate = centres.centre_count_gate(centre_rows).select("region", F.col("status").alias("gate"))
-    totals = sheets.last_row_totals(sheets.cast_indicators(raw)).drop("label")
-    status = (F.when(F.col("gate") != "ok", F.col("gate"))
-              .when(~F.coalesce(F.col("has_sheet"), F.lit(False)), F.lit("no_sheet"))
-              .when(F.col("bad_sheet"), F.lit("bad_sheet"))
-              .otherwise(F.lit("ok")))
-    out = (regions_frame(spark).select("region").join(gate, "region", "left")
-           .join(region_sheet, "region", "left").join(totals, "region", "left")
-           .withColumn("status", status)
-           .select("region", "status",
-                   F.when(F.col("status") == "ok", document_name(F.col("region"))).alias("file_name")))
-    out.write.mode("overwrite").parquet(f"{folder}/_regions")
-    return spark.read.parquet(f"{folder}/_regions")
 
 
 def answer_sink(folder: str, outcomes: DataFrame, centre_rows: DataFrame, sheet: DataFrame,
-                template: bytes, as_of: str):
+                template: bytes, as_of: str, max_centres: int | None = MAX_CENTRES):
     """``foreachBatch`` function: answer the batch's requests and write new briefs."""
     def sink(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         validated = regions.validate_regions(batch)
-        answers = (validated.join(outcomes, "region", "left")
-                   .select("request_id", "region",
-                           F.when(~F.col("is_valid"), F.lit("invalid_region"))
-                           .otherwise(F.col("status")).alias("status"),
-                           F.when(F.col("is_valid"), F.col("file_name")).alias("file_name")))
+        answers = (validated.join(batch.select("request_id", "requested_at"), "request_id")
+                   .join(outcomes, "region", "left")
+                   .select("request_id", "requested_at", "region",
+                           F.coalesce("status", F.lit("invalid_region")).alias("status"), "file_name"))
         wanted = answers.filter(F.col("status") == "ok").select("region").distinct()
         try:
             written = spark.read.parquet(f"{folder}/_documents").filter(F.col("epoch") < epoch_id)
@@ -62,9 +36,9 @@ def answer_sink(folder: str, outcomes: DataFrame, centre_rows: DataFrame, sheet:
             if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                 raise
         requests = batch.join(wanted.withColumnRenamed("region", "region_text"), "region_text", "left_semi")
-        context = briefs.brief_context(requests, centre_rows, sheet, as_of)
-        write_brief_documents(briefs.render_briefs(context, template), f"{folder}/documents",
-                              manifest_path=f"{folder}/_documents/epoch={epoch_id}")
+        context = briefs.brief_context(requests, centre_rows, sheet, as_of, max_centres)
+        write_brief_documents(briefs.render_briefs(context, template, formatted=True), f"{folder}/documents",
+                              manifest_path=f"{folder}/_documents/epoch={epoch_id}", template=template)
         answers.write.mode("overwrite").parquet(f"{folder}/_answers/epoch={epoch_id}")
     return sink
 
@@ -72,3 +46,16 @@ def answer_sink(folder: str, outcomes: DataFrame, centre_rows: DataFrame, sheet:
 def read_answers(spark: SparkSession, folder: str) -> DataFrame:
     stored = spark.read.parquet(f"{folder}/_answers")
     return stored.dropDuplicates(["request_id"]).select("request_id", "region", "status", "file_name")
+
+
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents written so far: region, file, the region's first accepted request and the epoch.
+
+    Each epoch's list is saved after its files are complete. A replayed epoch
+    sees only the lists of earlier ones and so saves the same list again.
+    """
+    written = spark.read.parquet(f"{folder}/_documents").select(
+        "region", F.element_at(F.split("path", "/"), -1).alias("file_name"), F.col("epoch").cast("long").alias("epoch"))
+    first = (spark.read.parquet(f"{folder}/_answers").filter("status = 'ok'")
+             .groupBy("region").agg(F.min("requested_at").alias("first_requested_at")))
+    return written.join(first, "region").select("region", "file_name", "first_requested_at", "epoch")

@@ -9,15 +9,16 @@ import pytest
 
 from comarca.functions.regions import fold_text
 from comarca.operators.briefs import TemplateError, parse_paragraph
-from comarca.sources.workbooks import plain_number
+from comarca.sources.workbooks import number_text
 
 
-def test_numbers_have_no_exponent(spark):
+def test_numbers_have_no_exponent():
     numbers = [12345678.5, 0.0001, -0.00012, -98765432.125, 1e16, 1.5e300, 5e-324, 3.25, 0.1, 1e7 + 0.1, math.pi * 1e9]
-    rows = spark.createDataFrame([(n,) for n in numbers], "n double")
-    for row in rows.select("n", plain_number(rows.n).alias("text")).collect():
-        assert "E" not in row.text and float(row.text) == row.n
-        assert len(row.text) <= len(format(Decimal(repr(row.n)), "f")) + 1
+    for number in numbers:
+        text = number_text(number)
+        assert "e" not in text.lower() and float(text) == number
+        assert len(text) <= len(format(Decimal(repr(number)), "f")) + 1
+    assert [number_text(n) for n in (3.0, -3.7, 1e20)] == ["3", "-3.7", "1" + 20 * "0"]
 
 
 def test_folding_ignores_how_accents_are_written(spark):
