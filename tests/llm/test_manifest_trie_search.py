@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from comarca.llm import prefix_trie as trie
 from comarca.llm.merkle import fold, merkle_manifest, record_digest, witness_digest
-from comarca.llm.routing import best_matches, balanced_parts, nearest_vectors, neighbour_graph
+from comarca.llm.routing import balanced_parts, best_matches, nearest_vectors, neighbour_graph
+from comarca.llm.vectors import near_vectors
 
 
 def sha(text: str) -> str:
@@ -147,3 +148,21 @@ def test_parts_are_balanced_and_matches_exact():
         cosine = rows @ rows[q]
         cosine[q] = -2
         assert found[query == q].tolist() == np.argsort(-cosine)[:4].tolist()
+
+
+def test_vectors_link_within_their_length(spark):
+    rng = np.random.default_rng(7)
+    rows = []
+    for width, first in ((12, 0), (5, 1000), (1, 2000)):
+        found = rng.normal(size=(300, width))
+        found[100:150] = found[:50] + 0.05 * rng.normal(size=(50, width))
+        rows += [(first + i, v.tolist(), 3, 4) for i, v in enumerate(found)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, cell int, v int")
+    got = {r.vec_id: r.n_links for r in near_vectors(df).collect()}
+    expected, correct = 0, 0
+    for i, v, *_ in rows:
+        same = [(j, np.array(w)) for j, w, *_ in rows if len(w) == len(v) and j != i]
+        links = sum(np.dot(v, w) >= 0.9 * np.linalg.norm(v) * np.linalg.norm(w) for _, w in same)
+        assert got[i] <= links
+        expected, correct = expected + links, correct + got[i]
+    assert correct >= 0.99 * expected > 0
