@@ -38,7 +38,9 @@ def star_components(links: DataFrame, a: str, b: str, staging: Staging) -> DataF
         low = large.groupBy("u").agg({"v": "min"}).toDF("u", "low")
         small = (large.join(low, "u").selectExpr("stack(2, u, low, v, low) as (u, v)")
                  .filter("u != v").distinct())
+        finished = edges, lowest
         edges = staging.save(small, "stars")
+        staging.drop(*finished)
     return edges.toDF("node", "root").union(edges.select("v", "v").distinct())
 
 
@@ -53,15 +55,22 @@ def union_find(links: DataFrame, a: str, b: str, staging: Staging) -> DataFrame:
     """
     open_links = staging.save(links.selectExpr(f"greatest({a}, {b}) as u", f"least({a}, {b}) as v")
                               .filter(f"u != v and {a} is not null and {b} is not null").distinct(), "links")
-    parents = open_links.selectExpr("stack(2, u, v) as node").distinct().selectExpr("node", "node as root")
+    parents = staging.save(open_links.selectExpr("stack(2, u, v) as node").distinct()
+                           .selectExpr("node", "node as root"), "nodes")
     while not open_links.isEmpty():
         hung = staging.save(open_links.groupBy("u").agg({"v": "min"}).toDF("root", "up"), "hung")
         while not (above := hung.toDF("up", "top")).join(hung, "up", "left_semi").isEmpty():
-            hung = staging.save(hung.join(above, "up", "left").selectExpr("root", "coalesce(top, up) as up"), "flat")
-        parents = staging.save(parents.join(hung, "root", "left")
-                               .selectExpr("node", "coalesce(up, root) as root"), "parents")
+            higher = staging.save(hung.join(above, "up", "left").selectExpr("root", "coalesce(top, up) as up"), "flat")
+            staging.drop(hung)
+            hung = higher
+        moved = staging.save(parents.join(hung, "root", "left")
+                             .selectExpr("node", "coalesce(up, root) as root"), "parents")
+        staging.drop(parents)
+        parents = moved
         ends = (open_links.join(hung.toDF("u", "top_u"), "u", "left").join(hung.toDF("v", "top_v"), "v", "left")
                 .selectExpr("coalesce(top_u, u) as x", "coalesce(top_v, v) as y"))
-        open_links = staging.save(ends.filter("x != y").selectExpr("greatest(x, y) as u", "least(x, y) as v")
-                                  .distinct(), "links")
+        left = staging.save(ends.filter("x != y").selectExpr("greatest(x, y) as u", "least(x, y) as v")
+                            .distinct(), "links")
+        staging.drop(open_links, hung)
+        open_links = left
     return parents
