@@ -7,7 +7,7 @@ import zlib
 from array import array
 from collections import deque
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -48,14 +48,17 @@ class CachedTokenizer:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        vocabulary = Tokenizer.from_file(path).get_vocab(with_added_tokens=False)
+        tokenizer = Tokenizer.from_file(path)
+        vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+        # Strings such as <|endoftext|> that are one token wherever a text holds them.
+        special = {token.content: i for i, token in tokenizer.get_added_tokens_decoder().items()}
         letters = _byte_letters()
         ranks = {bytes(map(letters.__getitem__, token)): i for token, i in vocabulary.items()
                  if all(c in letters for c in token)}
-        # A special token is one that no merge makes; its string in a text is ordinary text.
-        ranks.pop(b"<|endoftext|>", None)
-        self._encode = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN,
-                                         mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        for token in special:
+            ranks.pop(token.encode(), None)
+        self._encode = partial(tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                                                 special_tokens=special).encode, allowed_special="all")
         self._ids: dict[str, bytes] = {}
         self.ends, self.opens = self._sentence_marks(vocabulary)
 

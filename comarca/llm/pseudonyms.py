@@ -125,7 +125,7 @@ def pseudonymise(docs: DataFrame, secret: str, id_col: str = "doc_id", text_col:
     pattern = F.lit("|".join(PATTERNS.values()))
     found = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
              .withColumn("secret", F.lit(secret))
-             .withColumn("found", F.when(F.col("text").rlike("[0-9@]"), F.regexp_extract_all("text", pattern, F.lit(0)))))
+             .withColumn("found", F.when(F.col("text").rlike("[0-9@]|AKIA"), F.regexp_extract_all("text", pattern, F.lit(0)))))
     hidden = F.expr(f"transform(found, value -> {pseudonym_sql()})")
     pieces = F.when(F.size("found") > 0, F.split("text", "|".join(PATTERNS.values())))
     return (found.withColumn("hidden", F.when(F.size("found") > 0, hidden)).withColumn("pieces", pieces)

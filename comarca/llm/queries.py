@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,9 +86,13 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_vectors(_table(spark, tables_dir, "embeddings"))
 
 
-def pseudonymised_documents(spark: SparkSession, tables_dir: str, secret: str = "change-me") -> DataFrame:
-    """All documents with personal data replaced; give a secret of your own."""
-    return pseudonymise(_table(spark, tables_dir, "documents"), secret)
+def pseudonymised_documents(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """All documents with personal data replaced.
+
+    Pseudonyms stay linked across runs with the same secret. Without one, a
+    random secret is drawn and forgotten.
+    """
+    return pseudonymise(_table(spark, tables_dir, "documents"), secret or secrets.token_hex(32))
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
