@@ -27,9 +27,9 @@ def contacts_stream_attentions(spark: SparkSession, feed_dir: str, out_dir: str,
     """Daily attentions per service and commune, maintained from the contacts feed."""
     apply_job_conf(spark)
     ensure_checkpoint_dir(spark)
-    query = streams.start_upsert_query(
-        streams.daily_attentions(streams.read_feed(spark, feed_dir, CONTACTS, files_per_trigger)),
-        streams.ATTENTION_KEYS, f"{out_dir}/result", f"{out_dir}/checkpoint")
+    query = streams.start_count_query(
+        streams.attention_units(streams.read_feed(spark, feed_dir, CONTACTS, files_per_trigger)),
+        streams.ATTENTION_KEYS, "unit", "attentions", f"{out_dir}/result", f"{out_dir}/checkpoint")
     streams.run_to_end(query)
     return VersionedTable(spark, f"{out_dir}/result").read().select(
         "service", "contact_on", "commune_id", "attentions")
@@ -40,9 +40,9 @@ def episodes_stream_admissions(spark: SparkSession, feed_dir: str, territories:
     """Monthly admitted people per region and service, maintained from the episodes feed."""
     apply_job_conf(spark)
     ensure_checkpoint_dir(spark)
-    query = streams.start_upsert_query(
-        streams.monthly_admissions(streams.read_feed(spark, feed_dir, EPISODES, files_per_trigger), territories),
-        streams.ADMISSION_KEYS, f"{out_dir}/result", f"{out_dir}/checkpoint")
+    query = streams.start_count_query(
+        streams.admitted_people(streams.read_feed(spark, feed_dir, EPISODES, files_per_trigger), territories),
+        streams.ADMISSION_KEYS, "*", "admitted", f"{out_dir}/result", f"{out_dir}/checkpoint")
     streams.run_to_end(query)
     return VersionedTable(spark, f"{out_dir}/result").read().select(
         "region", "service", "month", "admitted")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from comarca.operators import approx, graphs, history, indicators
 from comarca.operators.history import VersionedTable
+from comarca.plans import streams as jobs
 from comarca.schemas import CONTACTS, EPISODES
 from comarca.sources.tables import read_table
 from comarca.streaming import streams
@@ -91,7 +93,6 @@ def test_attention_stream_survives_restart(spark, sf_dir):
     work = tempfile.mkdtemp(prefix="stream-")
     feed = arrival_files(contacts, "recorded_at", f"{work}/all", 6)
     import glob
-    import os
     import shutil
     files = sorted(glob.glob(f"{feed}/part-*.parquet"))
     live = f"{work}/live"
@@ -117,6 +118,21 @@ def test_attention_stream_survives_restart(spark, sf_dir):
     assert expected.exceptAll(got.select(*expected.columns)).count() == 0
 
 
+def test_admission_stream_keeps_only_people_in_its_state(spark, sf_dir, tmp_path):
+    episodes, territories = read_table(spark, sf_dir, "episodes"), read_table(spark, sf_dir, "territories")
+    work = str(tmp_path)
+    early = episodes.filter(F.col("loaded_at") < CUTOFF)
+    arrival_files(early, "loaded_at", f"{work}/live", 2)
+    jobs.episodes_stream_admissions(spark, f"{work}/live", territories, f"{work}/out")
+    # After a stop, more rows arrive, some of them for the second time.
+    episodes.filter(F.col("loaded_at") >= "2021-06-01").write.mode("append").parquet(f"{work}/live")
+    got = jobs.episodes_stream_admissions(spark, f"{work}/live", territories, f"{work}/out")
+    expected = streams.monthly_admissions(episodes, territories).select(*got.columns)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    # The people seen are the only state; the counts are in the result.
+    assert os.listdir(f"{work}/out/checkpoint/state") == ["0"]
+
+
 def test_estimates_within_five_percent(spark, sf_dir):
     episodes, territories = read_table(spark, sf_dir, "episodes"), read_table(spark, sf_dir, "territories")
     est = approx.approx_served_people(episodes, territories)
