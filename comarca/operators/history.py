@@ -46,7 +46,10 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFr
 
 
 class VersionedTable:
-    """A Parquet table under ``root`` whose versions are ``version=<n>`` partitions."""
+    """A Parquet table under ``root`` whose versions are ``version=<n>`` partitions.
+
+    With a ``schema``, versions are read without a job that looks it up in their files.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema=None):
         self.spark = spark
@@ -74,7 +77,8 @@ class VersionedTable:
         v = self.current_version(before)
         if v is None:
             return None
-        return self.spark.read.parquet(f"{self.root}/version={v}")
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        return reader.parquet(f"{self.root}/version={v}")
 
     def write_version(self, df: DataFrame, version: int) -> DataFrame:
         """Write ``df`` as version ``version`` (replacing a failed or repeated attempt)."""

@@ -133,6 +133,25 @@ def test_admission_stream_keeps_only_people_in_its_state(spark, sf_dir, tmp_path
     assert os.listdir(f"{work}/out/checkpoint/state") == ["0"]
 
 
+def test_counts_grow_by_each_micro_batch_in_one_shuffle(spark, tmp_path, monkeypatch):
+    plans, write = [], VersionedTable.write_version
+
+    def noted(table, df, version):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(table, df, version)
+
+    monkeypatch.setattr(VersionedTable, "write_version", noted)
+    batches = ([("a", 1), ("a", None), (None, 2), ("b", None)], [("a", 3), (None, 4), (None, None), ("c", 5)], [])
+    expected = {"unit": {"a": 2, None: 2, "b": 0, "c": 1}, "*": {"a": 3, None: 3, "b": 1, "c": 1}}
+    for k, (counted, counts) in enumerate(expected.items()):
+        sink = streams.counting_sink(f"{tmp_path}/{k}", ["key"], counted, "n")
+        for epoch in (0, 1, 1, 2):  # the second batch comes again, as after a stop
+            sink(spark.createDataFrame(batches[epoch], "key string, unit long"), epoch)
+        rows = VersionedTable(spark, f"{tmp_path}/{k}").read().collect()
+        assert {r["key"]: r["n"] for r in rows} == counts and len(rows) == len(counts)
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1] * 8
+
+
 def test_estimates_within_five_percent(spark, sf_dir):
     episodes, territories = read_table(spark, sf_dir, "episodes"), read_table(spark, sf_dir, "territories")
     est = approx.approx_served_people(episodes, territories)
