workbook_revisions: count distinct units where they are, once per level

Symptom: Each task held and shuffled every person and attention ten times, once per level and sheet, which spills when the tables are large.
Evidence: Over 0.12 GB, 890 thousand units became 8.8 million rows; one task held up to 294 MB and 333 MB were shuffled.
Fix: Rows of a unit are brought together once, with a column per service. Each level then counts its distinct units without another shuffle of them, and the rows of communes are counted from the same rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1328 -> 470 s, shuffle 1.57 -> 0.31 GB, spill 1.22 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 54 -> 7 s, peak JVM execution memory of a task 940 -> 269 MB; at 6 GB of input CPU 8266 -> 1236 s, shuffle 7.48 -> 1.87 GB, spill 9.14 -> 0.00 GB, read 2.78 -> 2.78 GB, longest task 412 -> 12 s, peak JVM execution memory of a task 1930 -> 1208 MB; with hot keys, at 1 GB of input CPU 1791 -> 446 s, shuffle 1.59 -> 0.31 GB, spill 1.19 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 88 -> 7 s, peak JVM execution memory of a task 1040 -> 269 MB.

@@ -306,30 +306,45 @@ def workbook_revisions(episodes: DataFrame, contacts: DataFrame, territories: Da
     sheets, and the total row of the sheet over all services before and now.
     Both states come from one pass: a unit counts as published if any of its rows
     in a place was loaded in time.
+
+    All rows of a unit are brought together once. Each level then counts distinct
+    units where they are, so no task holds a unit once per level and sheet.
     """
     moment = F.lit(published_at).cast("timestamp")
-    facts = indicator_facts(episodes.withColumn("published", F.col("loaded_at") < moment),
-                            contacts.withColumn("published", F.col("recorded_at") < moment), period, ["published"])
-    units = (facts.groupBy("commune_id", "service", "indicator", "tag", "unit").agg(F.bool_or("published").alias("published")))
-    rows = F.array(F.struct(F.lit("commune_row").alias("level"), F.col("commune_id").cast("string").alias("territory")),
-                   *[F.struct(F.lit(lvl).alias("level"), F.col(lvl).alias("territory")) for lvl in LEVELS])
-    counted = (attach_territory(units, territories)
-               .select("indicator", "tag", "unit", "published", F.inline(rows),
-                       F.explode(F.array("service", F.lit(TOTAL_SHEET))).alias("sheet"))
-               .groupBy("level", "territory", "sheet", "indicator", "tag", "unit").agg(F.bool_or("published").alias("published"))
-               .groupBy("level", "territory", "sheet", "indicator")
-               .agg(F.count(F.lit(1)).alias("current"), F.count_if("published").alias("published")))
-    figures = [F.coalesce(F.sum(F.when((F.col("sheet") == TOTAL_SHEET) & (F.col("indicator") == i), F.col(state))), F.lit(0))
-               .alias(f"{state}_{i}") for i in INDICATORS for state in ("published", "current")]
-    tables = counted.groupBy("level", "territory").agg(
-        F.count_if(F.col("current") != F.col("published")).alias("changed"), *figures)
+    facts = indicator_facts(episodes.withColumn("published", F.coalesce(F.col("loaded_at") < moment, F.lit(False))),
+                            contacts.withColumn("published", F.coalesce(F.col("recorded_at") < moment, F.lit(False))),
+                            period, ["published"])
+    # A column per service: null if the unit has no row there, else whether it was published.
+    units = (facts.groupBy("commune_id", "indicator", "tag", "unit")
+             .agg(*[F.max(F.when(F.col("service") == s, F.col("published"))).alias(s) for s in SERVICES])
+             .repartition("tag", "unit"))
+    located = attach_territory(units, territories)
+    tables = None
+    for level in LEVELS:
+        counts = _count_states(located.groupBy(F.col(level).alias("territory"), "indicator", "tag", "unit")
+                               .agg(*[F.max(s).alias(s) for s in SERVICES]), "territory")
+        counts = counts.withColumn("level", F.lit(level))
+        tables = counts if tables is None else tables.unionByName(counts)
+    figures = {f"{state}_{i}": F.sum(F.when(F.col("indicator") == i, F.col(state)))
+               for i in INDICATORS for state in ("published", "current")}
+    tables = tables.groupBy("level", "territory").agg(
+        F.sum("changed").alias("changed"), *[figure.alias(name) for name, figure in figures.items()])
     # A workbook shows the rows of its communes and its total. That of unknown places has one row, equal to its total.
-    members = territories.select(F.col("commune_id").cast("string").alias("commune_id"), F.inline(level_entries(LEVELS)))
-    communes = tables.filter("level = 'commune_row'").select(F.col("territory").alias("commune_id"), "changed")
-    below = members.join(communes, "commune_id").groupBy("level", "territory").agg(F.sum("changed").alias("below"))
-    below = below.unionByName(tables.filter((F.col("level") != "commune_row") & (F.col("territory") == UNKNOWN_TERRITORY))
-                              .select("level", "territory", F.col("changed").alias("below")))
-    names = [f"{state}_{i}" for i in INDICATORS for state in ("published", "current")]
+    communes = _count_states(units, "commune_id").groupBy("commune_id").agg(F.sum("changed").alias("changed"))
+    members = territories.filter("commune_id IS NOT NULL").select(F.col("commune_id").alias("member"), F.inline(level_entries(LEVELS)))
+    # Null-safe, as a plain equality would filter null communes from the facts on this side only and so read them twice.
+    below = (members.join(communes, F.col("member").eqNullSafe(F.col("commune_id")))
+             .groupBy("level", "territory").agg(F.sum("changed").alias("below")))
+    rows = F.when(F.col("territory") == UNKNOWN_TERRITORY, F.col("changed")).otherwise(F.col("below"))
     return (territory_grid(territories).join(tables, ["level", "territory"], "left").join(below, ["level", "territory"], "left")
-            .fillna(0, ["changed", "below", *names])
-            .select("level", "territory", (F.col("changed") + F.col("below")).alias("changed_cells"), *names))
+            .fillna(0, ["changed", "below", *figures])
+            .select("level", "territory", (F.col("changed") + rows).alias("changed_cells"), *figures))
+
+
+def _count_states(units: DataFrame, place: str) -> DataFrame:
+    """Units per ``place`` and indicator, published and current, and the number of sheets on which the two differ."""
+    published = F.greatest(*SERVICES)
+    differ = [F.count(s) != F.count_if(s) for s in SERVICES] + [F.count(F.lit(1)) != F.count_if(published)]
+    return units.groupBy(place, "indicator").agg(
+        F.count(F.lit(1)).alias("current"), F.count_if(published).alias("published"),
+        sum(d.cast("long") for d in differ).alias("changed"))

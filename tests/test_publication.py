@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
 import itertools
+import re
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from comarca.operators.disclosure import derivations, hide, public_indicators
 from comarca.operators.indicators import INDICATORS, indicators_by_territory, territory_sheets, workbook_revisions
 from comarca.operators.reporting import as_extracts, opaque_key, reporting_database
+from comarca.schemas import CONTACTS, EPISODES
 from comarca.sources.tables import read_table
 
 
@@ -92,10 +95,7 @@ def test_keys_are_one_to_one_and_need_the_secret(spark):
         reporting_database(spark.range(0), spark.range(0), "")
 
 
-def test_revisions_are_the_differences_of_two_sets_of_workbooks(spark, tables):
-    episodes, contacts, territories = tables
-    episodes, contacts = episodes.unionAll(episodes.withColumn("loaded_at", F.lit("2025-01-01").cast("timestamp"))), contacts
-    moment = "2023-11-05 00:00:00"
+def differences_of_workbooks(episodes, contacts, territories, moment):
     early = territory_sheets(episodes.filter(F.col("loaded_at") < moment), contacts.filter(F.col("recorded_at") < moment), territories)
     keys = ["level", "territory", "sheet", "row_idx", "commune"]
     both = territory_sheets(episodes, contacts, territories).toPandas().merge(early.toPandas(), on=keys, suffixes=("", "_old"))
@@ -104,5 +104,32 @@ def test_revisions_are_the_differences_of_two_sets_of_workbooks(spark, tables):
         total = rows[rows.sheet == "Totales"].sort_values("row_idx").iloc[-1]
         expected[key] = (sum(int((rows[i] != rows[f"{i}_old"]).sum()) for i in INDICATORS),
                          *[int(total[i + end]) for i in INDICATORS for end in ("_old", "")])
+    return expected
+
+
+def test_revisions_are_the_differences_of_two_sets_of_workbooks(spark, tables):
+    episodes, contacts, territories = tables
+    episodes, contacts = episodes.unionAll(episodes.withColumn("loaded_at", F.lit("2025-01-01").cast("timestamp"))), contacts
+    moment = "2023-11-05 00:00:00"
+    expected = differences_of_workbooks(episodes, contacts, territories, moment)
     got = {tuple(r[:2]): tuple(r[2:]) for r in workbook_revisions(episodes, contacts, territories, published_at=moment).collect()}
     assert got == expected and any(v[0] for v in got.values())
+
+
+def test_revisions_count_people_of_several_services_and_unknown_places_once(spark, tables):
+    day, early, late = datetime.date(2023, 5, 1), datetime.datetime(2023, 6, 1), datetime.datetime(2024, 6, 1)
+    near, other = (r.commune_id for r in tables[2].filter("region = 'Tarapacá'").orderBy("commune_id").limit(2).collect())
+    people = [(1, "SSR", near, early), (1, "CCP", near, late), (1, "SSR", other, late), (2, "SIC", None, late),
+              (2, "SIC", 99999, early), (3, "SSR", near, None), (3, "SSR", near, None)]
+    episodes = spark.createDataFrame([(i, p, i, s, c, day, None, None, t) for i, (p, s, c, t) in enumerate(people)], EPISODES)
+    visits = [(7, "SSR", near, early), (7, "SIC", near, late), (7, "SSR", other, late), (8, "SSR", None, None)]
+    contacts = spark.createDataFrame([(i, s, i, c, None, 5, day, "presencial", t) for i, s, c, t in visits], CONTACTS)
+    moment = "2024-01-05 00:00:00"
+    revisions = workbook_revisions(episodes, contacts, tables[2], published_at=moment)
+    got = {tuple(r[:2]): tuple(r[2:]) for r in revisions.collect()}
+    assert got == differences_of_workbooks(episodes, contacts, tables[2], moment)
+    assert got["region", "Tarapacá"][1:] == (1, 2, 1, 2, 1, 2)
+    # Units are shuffled as they are, not once per level and sheet.
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", revisions._jdf.queryExecution().executedPlan().toString())
+    by_unit = {re.sub(r"#\d+L?", "", keys) for keys in shuffles if "unit#" in keys}
+    assert by_unit == {"commune_id, indicator, tag, unit", "tag, unit"}
